@@ -89,7 +89,7 @@ def with_next(
     local = _slices(df, full, partitions).withColumn(POS, F.row_number().over(w))
     if value is not None:
         nxt = F.struct(F.col(key).alias("k"), F.col(value).alias("v"))
-        local = local.withColumn("_next", F.lead(nxt).over(w))
+        local = local.withColumn("_lead", F.lead(nxt).over(w))
     local = _materialize(local)
 
     aggs = [F.max(POS).alias("_n")]
@@ -105,11 +105,11 @@ def with_next(
     out = local.join(F.broadcast(summary), PART)
     helpers = [PART, POS, "_n", "_base"]
     if value is not None:
-        nxt_row = F.when(F.col(POS) == F.col("_n"), F.col("_succ")).otherwise(F.col("_next"))
+        nxt_row = F.when(F.col(POS) == F.col("_n"), F.col("_succ")).otherwise(F.col("_lead"))
         out = out.withColumn("_nx", nxt_row).withColumn(
             next_name, F.when(F.col("_nx.k").eqNullSafe(F.col(key)), F.col("_nx.v"))
         )
-        helpers += ["_next", "_succ", "_nx"]
+        helpers += ["_lead", "_succ", "_nx"]
     if number is not None:
         off = offset if isinstance(offset, Column) else F.lit(offset)
         out = out.withColumn(number, (off + F.col("_base") + F.col(POS)).cast("bigint"))

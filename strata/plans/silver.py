@@ -137,31 +137,24 @@ SILVER_TABLES = ["clean_orders", "clean_order_payments", "clean_products", "clea
 
 def build_silver(
     store: TableStore,
-    raw_layer: str = "raw",
+    raw: dict[str, DataFrame],
     clean_layer: str = "clean",
-    raw_names: dict[str, str] | None = None,
     exact_median: bool = False,
 ) -> DataFrame:
-    """Write the five clean tables from the raw layer and return (table_name, row_count).
+    """Write the five clean tables and return (table_name, row_count) per published table.
 
-    Payments are cleaned against the clean_orders just published. A failed gate raises; tables
-    published before it stay new and later ones keep their old content.
+    ``raw`` maps orders, payments, products, items and customers to raw DataFrames. Orders,
+    payments and products are gated on counts; payments are cleaned against the clean_orders
+    just published. A failed gate raises; tables published before it stay new and later ones
+    keep their old content.
     """
-    names = {
-        "orders": "shop_orders", "payments": "shop_order_payments", "products": "shop_products",
-        "items": "shop_order_items", "customers": "shop_customers",
-    }
-    names.update(raw_names or {})
-    raw = {k: store.read(raw_layer, v) for k, v in names.items()}
     counts = []
-
-    orders_raw = null_tokens(raw["orders"].select(*ORDER_COLUMNS))
-    expected = valid_orders(orders_raw).count()
+    expected = valid_orders(null_tokens(raw["orders"].select(*ORDER_COLUMNS))).count()
     counts.append(gated_publish(store, clean_orders(raw["orders"]), expected, clean_layer, "clean_orders"))
 
     published_orders = store.read(clean_layer, "clean_orders")
     payments = clean_order_payments(raw["payments"], published_orders)
-    expected = keep_referenced(raw["payments"], published_orders, "order_id").count()
+    expected = keep_referenced(null_tokens(raw["payments"]), published_orders, "order_id").count()
     counts.append(gated_publish(store, payments, expected, clean_layer, "clean_order_payments"))
 
     expected = raw["products"].count()
@@ -177,8 +170,7 @@ def build_silver(
         store.publish(snap, {"rows": rows})
         counts.append({"table_name": name, "staged_rows": rows})
 
-    spark = store.spark
-    return spark.createDataFrame(
+    return store.spark.createDataFrame(
         [(c["table_name"], c["staged_rows"]) for c in counts], "table_name string, row_count bigint"
     )
 

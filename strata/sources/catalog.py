@@ -204,8 +204,10 @@ class TableStore:
         self.publish(snap)
         return self.read(layer, name)
 
-    def ensure(self, layer: str, name: str, schema: StructType) -> DataFrame:
+    def ensure(self, layer: str, name: str, schema: StructType | str) -> DataFrame:
         """Create an empty table with ``schema`` if absent; an existing table is left as it is."""
+        if isinstance(schema, str):
+            schema = self.spark.createDataFrame([], schema).schema
         if not self.exists(layer, name):
             self._commit(layer, name, [], schema, [], {"created_empty": True})
         return self.read(layer, name)

@@ -113,3 +113,22 @@ def ingest(
     return spark.createDataFrame(
         [(r["source_file"], r["table_name"], r["source_rows"], r["loaded_rows"]) for r in rows], REPORT_SCHEMA
     )
+
+
+def reconcile_load(
+    spark: SparkSession,
+    store: TableStore,
+    path: str,
+    layer: str,
+    ingested_at: dt.datetime,
+) -> DataFrame:
+    """Load one CSV file and report (source_file, source_rows, loaded_rows, matches).
+
+    The counts are compared before the table is published; on a mismatch or a malformed record
+    the load raises naming the file and both counts, and the previous table stays.
+    """
+    r = ingest_file(spark, store, path, layer, ingested_at)
+    return spark.createDataFrame(
+        [(r["source_file"], r["source_rows"], r["loaded_rows"], r["source_rows"] == r["loaded_rows"])],
+        "source_file string, source_rows bigint, loaded_rows bigint, matches boolean",
+    )
