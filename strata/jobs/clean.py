@@ -17,6 +17,8 @@ from strata.operators.projection import replace_columns as replace
 from strata.operators.quality import multi_valued, repeated_keys
 from strata.plans import silver
 from strata.plans.silver import MEASURES
+from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, MEASURES as SQL_MEASURES, dec, nt, ts, bigint, nulled
+from strata.plans.sqlparts import with_ctes
 from strata.sources.csv import with_lineage
 
 MEDIAN_NAMES = {
@@ -234,3 +236,83 @@ def lineage_stamp(spark: SparkSession, source_dir: str, ingested_at=None) -> Dat
     """Customer rows with the ingestion instant and the source file name on every row."""
     at = ingested_at or dt.datetime.now(dt.timezone.utc)
     return with_lineage(source(spark, source_dir, "shop_customers"), at, "shop_customers.csv")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+ROW_COUNT_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT CAST((SELECT COUNT(*) FROM shop_orders) AS BIGINT) AS orders_total,
+       CAST((SELECT COUNT(*) FROM clean_orders) AS BIGINT) AS orders_qualifying,
+       CAST((SELECT COUNT(*) FROM clean_order_payments) AS BIGINT) AS payments_of_clean_orders""")
+APPROX_MEDIAN_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT quantile_disc(product_weight_g, 0.5) AS median_weight, quantile_disc(product_length_cm, 0.5) AS median_length,
+       quantile_disc(product_height_cm, 0.5) AS median_height, quantile_disc(product_width_cm, 0.5) AS median_width
+FROM typed_products""")
+IMPUTE_MEDIAN_SQL = with_ctes(CLEAN_CTES, select="SELECT product_id, " + ", ".join(
+    f"COALESCE({m}, med_{m}) AS {m}" for m in SQL_MEASURES) + " FROM typed_products CROSS JOIN product_medians")
+QUANTILE_ARRAY_ELEMENT_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT [MIN(product_weight_g), quantile_disc(product_weight_g, 0.5), MAX(product_weight_g)] AS boundaries,
+       quantile_disc(product_weight_g, 0.5) AS picked
+FROM typed_products""")
+CROSS_JOIN_STATS_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT product_id, product_weight_g, CAST(COUNT(product_weight_g) OVER () AS BIGINT) AS weight_values,
+       MAX(product_weight_g) OVER () AS weight_max
+FROM typed_products""")
+FILL_CONSTANT_SQL = with_ctes(CLEAN_CTES, select="SELECT product_id, product_category_name FROM clean_products")
+SAFE_PARSE_TIMESTAMP_SQL = f"""
+SELECT order_id, order_delivered_customer_date AS delivered_text, {ts('order_delivered_customer_date')} AS delivered_at
+FROM shop_orders"""
+SAFE_CAST_INTEGER_SQL = f"""
+SELECT order_id, payment_installments AS installments_text, {bigint('payment_installments')} AS installments
+FROM shop_order_payments"""
+SAFE_CAST_DECIMAL_SQL = f"""
+SELECT order_id, order_item_id, price AS price_text, {dec('price')} AS price FROM shop_order_items"""
+TIMESTAMP_TO_DATE_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS order_purchase_date,
+       CAST(order_delivered_customer_date AS DATE) AS order_delivered_date
+FROM clean_orders""")
+PROJECT_RENAME_SQL = """
+SELECT order_id, order_item_id, product_id, price AS product_unit_price, freight_value FROM shop_order_items"""
+REPLACE_COLUMNS_SQL = "SELECT product_id, product_category_name, product_photos_qty, " + ", ".join(
+    f"{dec(m)} AS {m}" for m in SQL_MEASURES) + " FROM shop_products"
+EXTEND_COLUMNS_SQL = f"""
+SELECT *, {ts('order_purchase_timestamp')} AS purchase_ts, CAST({ts('order_purchase_timestamp')} AS DATE) AS purchase_date
+FROM shop_orders"""
+FILTER_VALID_ROWS_SQL = f"""
+SELECT * FROM shop_orders
+WHERE order_status = 'delivered' AND {ts('order_delivered_customer_date')} IS NOT NULL"""
+SEMI_JOIN_FILTER_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT * FROM shop_order_payments WHERE order_id IN (SELECT order_id FROM clean_orders)""")
+MULTI_VALUED_ENTITIES_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT customer_unique_id, CAST(COUNT(DISTINCT customer_city) AS BIGINT) AS city_count
+FROM clean_customers WHERE customer_unique_id IS NOT NULL
+GROUP BY customer_unique_id HAVING COUNT(DISTINCT customer_city) > 1""")
+
+
+def _dup_sql(table, cols, keys):
+    body = nulled(table, cols)
+    key = " || '|' || ".join(keys)
+    cond = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name, {key} AS key_value, CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(DISTINCT ({', '.join(cols)})) AS BIGINT) AS distinct_rows
+FROM ({body}) t WHERE {cond}
+GROUP BY {key} HAVING COUNT(*) > 1"""
+
+
+DUPLICATE_SOURCE_KEYS_SQL = " UNION ALL ".join(
+    _dup_sql(t, cols, DUPLICATE_KEYS[t])
+    for t, cols in [
+        ("shop_orders", ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                         "order_delivered_customer_date", "order_estimated_delivery_date"]),
+        ("shop_customers", ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]),
+        ("shop_products", ["product_id", "product_category_name", "product_photos_qty", "product_weight_g",
+                           "product_length_cm", "product_height_cm", "product_width_cm"]),
+        ("shop_order_items", ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]),
+        ("shop_order_payments", ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]),
+    ]
+)
+STAGE_TABLE_SQL = with_ctes(CLEAN_CTES, select="SELECT * FROM clean_orders")
+GATED_PUBLISH_SQL = """
+SELECT 'clean_products' AS table_name, CAST(COUNT(*) AS BIGINT) AS expected_rows,
+       CAST(COUNT(*) AS BIGINT) AS staged_rows, TRUE AS published
+FROM shop_products"""

@@ -12,6 +12,7 @@ from strata.jobs.common import fresh_store, raw_tables
 from strata.operators.aggregates import first_per_key, with_group_totals
 from strata.operators.quality import count_diff
 from strata.plans import gold, history, silver
+from strata.plans.sqlparts import CLEAN_CTES, FACT_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
 from strata.plans.warehouse import CLEAN, build_gold
 
 
@@ -101,3 +102,41 @@ def reconcile_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     store, fact = _published_fact(spark, source_dir, "reconcile_by_key")
     items = store.read(CLEAN, "clean_order_items")
     return count_diff(items, fact, "order_id", "item_rows", "fact_rows")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+def _f(select):
+    return with_ctes(CLEAN_CTES, HISTORY_CTES, RESOLVED_CTES, FACT_CTES, select=select)
+
+
+STAR_ROWS = """
+star AS (
+  SELECT i.order_id, i.order_item_id, i.product_id, i.price, i.freight_value
+  FROM clean_orders o JOIN clean_order_items i ON o.order_id = i.order_id
+  JOIN clean_products p ON i.product_id = p.product_id
+  WHERE o.order_id IN (SELECT order_id FROM clean_order_payments)
+)"""
+STAR_JOIN_SQL = with_ctes(CLEAN_CTES, STAR_ROWS, select="SELECT * FROM star")
+PARTITION_SUM_SQL = with_ctes(CLEAN_CTES, STAR_ROWS, select="""
+SELECT order_id, order_item_id, product_id, price,
+       CAST(SUM(price) OVER (PARTITION BY order_id) AS DECIMAL(38,9)) AS order_products_total_sale,
+       CAST(SUM(price) OVER (PARTITION BY order_id, product_id) AS DECIMAL(38,9)) AS order_product_total_sale
+FROM star""")
+PARTITION_COUNT_SQL = with_ctes(CLEAN_CTES, STAR_ROWS, select="""
+SELECT order_id, order_item_id, product_id,
+       CAST(COUNT(product_id) OVER (PARTITION BY order_id, product_id) AS BIGINT) AS order_product_qty
+FROM star""")
+PREAGGREGATE_CHILD_SQL = _f("SELECT * FROM payment_summary")
+COMPOSITE_KEY_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT order_id, order_item_id, order_id || '-' || order_item_id AS fact_id FROM clean_order_items""")
+MEASURE_ADDITION_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT order_id, order_item_id, CAST(price + freight_value AS DECIMAL(38,9)) AS item_total FROM clean_order_items""")
+PARTITIONED_CLUSTERED_WRITE_SQL = _f("SELECT * FROM fact_sales")
+FACT_SALES_DATE_RANGE_SQL = _f("""
+SELECT * FROM fact_sales WHERE order_purchase_date BETWEEN DATE '2022-11-01' AND DATE '2022-11-30'""")
+RECONCILE_BY_KEY_SQL = _f("""
+SELECT COALESCE(i.order_id, f.order_id) AS order_id, CAST(COALESCE(i.n, 0) AS BIGINT) AS item_rows,
+       CAST(COALESCE(f.n, 0) AS BIGINT) AS fact_rows
+FROM (SELECT order_id, COUNT(*) AS n FROM clean_order_items WHERE order_id IS NOT NULL GROUP BY order_id) i
+FULL OUTER JOIN (SELECT order_id, COUNT(*) AS n FROM fact_sales GROUP BY order_id) f ON i.order_id = f.order_id
+WHERE COALESCE(i.n, 0) <> COALESCE(f.n, 0)""")

@@ -12,6 +12,7 @@ from strata.operators.aggregates import max_key
 from strata.operators.ordered import dense_keys
 from strata.plans import history, silver
 from strata.plans.history import ADDRESS, PERSON
+from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, with_ctes
 
 
 def clean_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -97,3 +98,34 @@ def inner_equi_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.order_customers(orders, customers).select(
         "order_id", "customer_id", "order_purchase_timestamp", PERSON, *ADDRESS
     )
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+def _h(select):
+    return with_ctes(CLEAN_CTES, HISTORY_CTES, select=select)
+
+
+LAG_PREVIOUS_VALUE_SQL = _h("SELECT customer_unique_id, order_id, order_purchase_timestamp, customer_city, previous_city FROM lagged")
+FLAG_VERSION_START_SQL = _h(
+    "SELECT customer_unique_id, order_id, order_purchase_timestamp, customer_city, CAST(version_start AS INTEGER) AS version_start FROM flagged"
+)
+RUNNING_SUM_ISLANDS_SQL = _h("""
+SELECT customer_unique_id, order_id, order_purchase_timestamp, customer_city, customer_zip_code_prefix,
+       customer_state, island FROM islanded""")
+GROUP_MIN_COLLAPSE_SQL = _h("""
+SELECT customer_unique_id, island, customer_zip_code_prefix, customer_city, customer_state, first_purchase_date
+FROM collapsed""")
+LEAD_VALID_TO_SQL = _h("""
+SELECT customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, valid_from, valid_to FROM versions""")
+CURRENT_VERSIONS_SQL = _h("SELECT * FROM dim_customers WHERE valid_to IS NULL")
+FILTER_VALID_AT_SQL = _h("""
+SELECT * FROM dim_customers
+WHERE valid_from <= DATE '2023-06-30' AND (valid_to IS NULL OR DATE '2023-06-30' < valid_to)""")
+MAX_KEY_OFFSET_SQL = _h("SELECT CAST(COALESCE(MAX(customer_key), 0) AS BIGINT) AS max_key FROM dim_customers")
+SURROGATE_KEYS_SQL = """
+SELECT customer_unique_id, CAST(row_number() OVER (ORDER BY customer_unique_id) AS BIGINT) AS person_key
+FROM (SELECT DISTINCT customer_unique_id FROM shop_customers WHERE customer_unique_id IS NOT NULL)"""
+INNER_EQUI_JOIN_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT o.order_id, o.customer_id, o.order_purchase_timestamp, c.customer_unique_id, c.customer_zip_code_prefix,
+       c.customer_city, c.customer_state
+FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id""")

@@ -8,6 +8,7 @@ from strata.jobs.common import source
 from strata.jobs.history import clean_inputs
 from strata.jobs.common import fresh_store
 from strata.plans import history, merge
+from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, merge_ctes, with_ctes
 
 DIM = ("gold", "dim_customers")
 STAGING = ("gold", "stg_customer_changes")
@@ -86,3 +87,21 @@ def scd2_apply_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply every staged batch in batch order, skipping rejected ones; resumable."""
     store, changes = _start(spark, source_dir, "apply_batches")
     return merge.apply_batches(store, *DIM, changes)
+
+
+# Reference SQL (DuckDB) for batch 1, which passes validation.
+def _m(select, batch_id=1):
+    return with_ctes(CLEAN_CTES, HISTORY_CTES, merge_ctes(batch_id), select=select)
+
+
+MERGE_MATCH_SQL = _m("SELECT customer_unique_id, change_date, action, current_key FROM classified")
+DETECT_ATTRIBUTE_CHANGE_SQL = _m("""
+SELECT customer_unique_id, change_date, action = 'changed' AS changed FROM classified WHERE current_key IS NOT NULL""")
+CLOSED_VERSION_JOIN_SQL = _m("""
+SELECT customer_unique_id, change_date, current_key AS closed_key, customer_zip_code_prefix, customer_city, customer_state
+FROM classified WHERE action = 'changed'""")
+SCD2_CLOSE_CHANGED_SQL = _m("SELECT * FROM closed_dim")
+SCD2_INSERT_NEW_SQL = _m("SELECT * FROM inserted_new")
+SCD2_INSERT_SUCCESSORS_SQL = _m("SELECT * FROM inserted_successors")
+SCD2_MERGE_INCREMENT_SQL = _m("""
+SELECT * FROM closed_dim UNION ALL SELECT * FROM inserted_new UNION ALL SELECT * FROM inserted_successors""")

@@ -8,6 +8,7 @@ from strata.jobs.facts import _published_fact
 from strata.jobs.history import clean_inputs, rebuilt_dim
 from strata.plans import reports, silver
 from strata.jobs.common import source
+from strata.plans.sqlparts import CLEAN_CTES, FACT_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
 from strata.plans.warehouse import GOLD
 
 
@@ -38,3 +39,54 @@ def scd2_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_moves_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_moves_by_state(rebuilt_dim(spark, source_dir))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+def _r(select):
+    return with_ctes(CLEAN_CTES, HISTORY_CTES, RESOLVED_CTES, FACT_CTES, select=select)
+
+
+MONTHLY_REVENUE_BY_CITY_SQL = _r("""
+SELECT CAST(date_trunc('month', f.order_purchase_date) AS DATE) AS month, d.customer_city,
+       CAST(SUM(f.product_unit_price) AS DECIMAL(38,9)) AS revenue, CAST(COUNT(*) AS BIGINT) AS item_rows
+FROM fact_sales f JOIN dim_customers d ON f.customer_key = d.customer_key
+GROUP BY 1, 2""")
+SALES_BY_CATEGORY_MONTH_SQL = _r("""
+SELECT CAST(date_trunc('month', f.order_purchase_date) AS DATE) AS month, p.product_category_name,
+       CAST(SUM(f.product_unit_price) AS DECIMAL(38,9)) AS revenue, CAST(COUNT(*) AS BIGINT) AS item_rows,
+       CAST(COUNT(DISTINCT f.order_id) AS BIGINT) AS orders
+FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY 1, 2""")
+LATE_DELIVERY_RATE_BY_STATE_SQL = _r("""
+SELECT customer_state, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COUNT(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)) AS BIGINT) AS late_orders,
+       CAST(COUNT(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)) AS DOUBLE) / COUNT(*) AS late_share
+FROM resolved WHERE order_estimated_delivery_date IS NOT NULL
+GROUP BY customer_state""")
+PAYMENT_MIX_BY_MONTH_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT m.month, p.payment_type, CAST(COUNT(*) AS BIGINT) AS payments,
+       CAST(SUM(p.payment_value) AS DECIMAL(38,9)) AS payment_value, CAST(COUNT(DISTINCT p.order_id) AS BIGINT) AS orders
+FROM clean_order_payments p
+LEFT JOIN (SELECT order_id, CAST(date_trunc('month', CAST(MIN(order_purchase_timestamp) AS DATE)) AS DATE) AS month
+           FROM clean_orders GROUP BY order_id) m ON p.order_id = m.order_id
+GROUP BY 1, 2""")
+CUSTOMER_MOVES_BY_STATE_SQL = _r("""
+SELECT from_state, to_state, CAST(COUNT(*) AS BIGINT) AS moves, CAST(COUNT(DISTINCT customer_unique_id) AS BIGINT) AS persons
+FROM (SELECT customer_unique_id, customer_state AS from_state,
+             lead(customer_state) OVER w AS to_state, lead(customer_key) OVER w AS next_key
+      FROM dim_customers WINDOW w AS (PARTITION BY customer_unique_id ORDER BY valid_from, customer_key))
+WHERE next_key IS NOT NULL AND from_state IS DISTINCT FROM to_state
+GROUP BY 1, 2""")
+SCD2_HISTORY_AUDIT_SQL = _r("""
+SELECT
+  CAST((SELECT COUNT(DISTINCT customer_unique_id) FROM dim_customers) AS BIGINT) AS persons,
+  CAST((SELECT COUNT(*) FROM dim_customers) AS BIGINT) AS versions,
+  CAST((SELECT COUNT(*) FROM (SELECT customer_unique_id FROM dim_customers GROUP BY 1
+                              HAVING COUNT(*) FILTER (WHERE valid_to IS NULL) <> 1)) AS BIGINT) AS bad_current,
+  CAST((SELECT COUNT(*) FROM (SELECT valid_to, lead(valid_from) OVER w AS nf, lead(customer_key) OVER w AS nk
+                              FROM dim_customers WINDOW w AS (PARTITION BY customer_unique_id ORDER BY valid_from, customer_key))
+        WHERE nk IS NOT NULL AND valid_to IS DISTINCT FROM nf) AS BIGINT) AS bad_links,
+  CAST((SELECT COUNT(*) FROM dim_customers WHERE valid_to < valid_from) AS BIGINT) AS inverted,
+  CAST((SELECT COUNT(*) FROM dim_customers WHERE is_current IS DISTINCT FROM (valid_to IS NULL)) AS BIGINT) AS flag_mismatch,
+  CAST((SELECT COUNT(*) FROM (SELECT customer_key FROM dim_customers GROUP BY 1 HAVING COUNT(*) > 1)) AS BIGINT) AS duplicate_keys,
+  CAST((SELECT COALESCE(MAX(customer_key), 0) - COUNT(DISTINCT customer_key) FROM dim_customers) AS BIGINT) AS key_gaps""")

@@ -277,7 +277,8 @@ def rank_select(
     partitioned global order, so no group is ever gathered into one task.
     """
     full = [F.col(group).asc_nulls_first(), F.col(value).asc_nulls_first()]
-    w = _slice_window(full)
+    # A slice may hold the end of one group and the start of the next: count per group.
+    w = Window.partitionBy(PART, group).orderBy(F.col(value).asc_nulls_first())
     local = _slices(counts.select(group, value, count), full, partitions).withColumn(
         "_cum", F.sum(count).over(w.rowsBetween(*_RUN))
     )

@@ -81,5 +81,6 @@ def test_rank_select(spark):
         "g string, v int, c long",
     )
     ranks = spark.createDataFrame([("w", 2), ("x", 2), ("x", 4)], "g string, r long")
-    got = {(r.g, r.r): r.v for r in ordered.rank_select(counts, "g", "v", "c", ranks, "r", partitions=3).collect()}
-    assert got == {("w", 2): 2, ("x", 2): 5, ("x", 4): 7}
+    for parts in (1, 2, 3):
+        got = {(r.g, r.r): r.v for r in ordered.rank_select(counts, "g", "v", "c", ranks, "r", partitions=parts).collect()}
+        assert got == {("w", 2): 2, ("x", 2): 5, ("x", 4): 7}
