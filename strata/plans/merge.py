@@ -64,30 +64,42 @@ def classify_changes(dim: DataFrame, batch: DataFrame) -> DataFrame:
     return joined.withColumn("action", action)
 
 
-def validate(classified: DataFrame) -> None:
-    """Raise ``BatchRejected`` if the batch has a NULL person or date, a person twice, or a real
-    change dated before the current version's start."""
-    stats = classified.agg(
-        F.count(F.when(F.col(PERSON).isNull(), 1)).alias("null_person"),
+def batch_stats(classified: DataFrame) -> dict:
+    """Validation counts and rows per action of a classified batch, in one aggregation."""
+    per_person = classified.groupBy(PERSON).agg(
+        F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("change_date").isNull(), 1)).alias("null_date"),
         F.count(
             F.when((F.col("action") == "changed") & (F.col("change_date") < F.col("current_from")), 1)
         ).alias("back_dated"),
-    ).first()
-    repeated = (
-        classified.filter(F.col(PERSON).isNotNull()).groupBy(PERSON).count().filter(F.col("count") > 1).limit(1).count()
+        F.count(F.when(F.col("action") == "new", 1)).alias("new"),
+        F.count(F.when(F.col("action") == "changed", 1)).alias("changed"),
+        F.count(F.when(F.col("action") == "unchanged", 1)).alias("unchanged"),
     )
+    row = per_person.agg(
+        F.coalesce(F.sum(F.when(F.col(PERSON).isNull(), F.col("n"))), F.lit(0)).alias("null_person"),
+        F.count(F.when(F.col(PERSON).isNotNull() & (F.col("n") > 1), 1)).alias("repeated"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("null_date", "back_dated", "new", "changed", "unchanged")],
+    ).first()
+    return {k: int(v) for k, v in row.asDict().items()}
+
+
+def validate(classified: DataFrame, stats: dict | None = None) -> dict:
+    """Raise ``BatchRejected`` if the batch has a NULL person or date, a person twice, or a real
+    change dated before the current version's start; return the batch's counts otherwise."""
+    stats = stats or batch_stats(classified)
     reasons = []
     if stats["null_person"]:
         reasons.append(f"{stats['null_person']} rows without a person")
     if stats["null_date"]:
         reasons.append(f"{stats['null_date']} rows without a change date")
-    if repeated:
-        reasons.append("a person occurs more than once")
+    if stats["repeated"]:
+        reasons.append(f"{stats['repeated']} persons occur more than once")
     if stats["back_dated"]:
         reasons.append(f"{stats['back_dated']} changes dated before the current version began")
     if reasons:
         raise BatchRejected("batch rejected: " + "; ".join(reasons))
+    return stats
 
 
 def detect_changes(classified: DataFrame) -> DataFrame:
@@ -140,17 +152,24 @@ def insert_successors(classified: DataFrame, offset: int) -> DataFrame:
 
 
 def merge_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, dict]:
-    """The dimension after applying ``batch`` (validated first), with row counts by action."""
+    """The dimension after applying ``batch`` (validated first), with row counts by action.
+
+    New and successor rows get their keys in one ordered pass: new persons first, then changed
+    ones, each by person, after the dimension's highest key.
+    """
     classified = classify_changes(dim, batch)
-    validate(classified)
-    counts = {r["action"]: r["count"] for r in classified.groupBy("action").count().collect()}
+    stats = validate(classified)
+    counts = {k: stats[k] for k in ("new", "changed", "unchanged")}
     base = highest_key(dim)
-    n_new = int(counts.get("new", 0))
-    merged = (
-        close_changed(dim, classified)
-        .unionByName(insert_new(classified, base))
-        .unionByName(insert_successors(classified, base + n_new))
+    opened = classified.filter(F.col("action").isin("new", "changed")).withColumn(
+        "_group", F.when(F.col("action") == "new", 0).otherwise(1)
+    )
+    keyed = dense_keys(opened.select("_group", PERSON, *ADDRESS, "change_date"), ["_group", PERSON], "customer_key", offset=base)
+    inserted = keyed.select(
+        "customer_key", PERSON, *ADDRESS, F.col("change_date").alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
     )
+    merged = close_changed(dim, classified).unionByName(inserted)
     return merged.select(*DIM_COLUMNS), counts
 
 
