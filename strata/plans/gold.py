@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import add_exact, composite_key, utc_date
 from strata.functions.parse import DECIMAL
-from strata.operators.aggregates import to_grain, with_group_totals
+from strata.operators.aggregates import to_grain
 from strata.operators.joins import join_checked, keep_referenced
 from strata.operators.projection import project_rename
 from strata.plans.history import resolve_versions
@@ -66,23 +66,22 @@ def item_measures(rows: DataFrame, price: str = "price", freight: str = "freight
     order_product_qty counts rows per (order, product); order_product_total_sale sums their
     price; order_products_total_sale and order_freight_value sum price and freight per order.
     Sums skip NULLs and are NULL when all are NULL.
+
+    Instead of windows (which hold a whole order in one task) the rows are reduced to one row
+    per (order, product) with map-side partial aggregation, the order totals are summed from
+    those, and the result is joined back to the rows once.
     """
-    per_product = with_group_totals(
-        rows,
-        ["order_id", "product_id"],
-        {
-            "order_product_qty": F.count("product_id").cast("bigint"),
-            "order_product_total_sale": F.sum(price).cast(DECIMAL),
-        },
+    per_product = rows.groupBy("order_id", "product_id").agg(
+        F.count("product_id").cast("bigint").alias("order_product_qty"),
+        F.sum(price).cast(DECIMAL).alias("order_product_total_sale"),
+        F.sum(freight).cast(DECIMAL).alias("_freight"),
     )
-    return with_group_totals(
-        per_product,
-        ["order_id"],
-        {
-            "order_products_total_sale": F.sum(price).cast(DECIMAL),
-            "order_freight_value": F.sum(freight).cast(DECIMAL),
-        },
+    per_order = per_product.groupBy("order_id").agg(
+        F.sum("order_product_total_sale").cast(DECIMAL).alias("order_products_total_sale"),
+        F.sum("_freight").cast(DECIMAL).alias("order_freight_value"),
     )
+    measures = per_product.drop("_freight").join(per_order, "order_id", "inner")
+    return rows.join(measures, ["order_id", "product_id"], "inner")
 
 
 def fact_sales(
