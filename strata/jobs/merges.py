@@ -89,6 +89,13 @@ def scd2_apply_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.apply_batches(store, *DIM, changes)
 
 
+def scd2_batch_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every staged batch, then list each batch with its outcome and rejection reason."""
+    store, changes = _start(spark, source_dir, "batch_log")
+    merge.apply_batches(store, *DIM, changes)
+    return merge.batch_log(store, *DIM)
+
+
 # Reference SQL (DuckDB) for batch 1, which passes validation.
 def _m(select, batch_id=1):
     return with_ctes(CLEAN_CTES, HISTORY_CTES, merge_ctes(batch_id), select=select)
