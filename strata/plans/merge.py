@@ -160,6 +160,9 @@ def merge_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, dict]:
     classified = classify_changes(dim, batch)
     stats = validate(classified)
     counts = {k: stats[k] for k in ("new", "changed", "unchanged")}
+    closed = close_changed(dim, classified)
+    if counts["new"] + counts["changed"] == 0:
+        return closed.select(*DIM_COLUMNS), counts
     base = highest_key(dim)
     opened = classified.filter(F.col("action").isin("new", "changed")).withColumn(
         "_group", F.when(F.col("action") == "new", 0).otherwise(1)
@@ -169,7 +172,7 @@ def merge_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, dict]:
         "customer_key", PERSON, *ADDRESS, F.col("change_date").alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
     )
-    merged = close_changed(dim, classified).unionByName(inserted)
+    merged = closed.unionByName(inserted)
     return merged.select(*DIM_COLUMNS), counts
 
 
