@@ -54,18 +54,29 @@ _RUN = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
+# Largest row count numbered by one ordered window in a single task, when the count is known.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def dense_keys(
     df: DataFrame,
     order: Sequence[str | Column],
     name: str,
     offset: int | Column = 0,
     partitions: int | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = offset + row number over ``order`` (which must be a total order).
 
     Equals ``row_number() over (order by ...)`` plus the offset, without a single-partition
-    window: each range slice numbers its rows locally and adds the sizes of earlier slices.
+    window: each range slice numbers its rows locally and adds the sizes of earlier slices. When
+    the caller knows the input has at most ``SINGLE_TASK_ROWS`` rows (``known_rows``), the plain
+    ordered window is used instead, which skips the slicing passes.
     """
+    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
+        off = offset if isinstance(offset, Column) else F.lit(offset)
+        w = Window.orderBy(*[_asc(c) for c in order])
+        return df.withColumn(name, (off + F.row_number().over(w)).cast("bigint"))
     return with_next(df, None, order, None, None, number=name, offset=offset, partitions=partitions)
 
 

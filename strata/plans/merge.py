@@ -167,7 +167,10 @@ def merge_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, dict]:
     opened = classified.filter(F.col("action").isin("new", "changed")).withColumn(
         "_group", F.when(F.col("action") == "new", 0).otherwise(1)
     )
-    keyed = dense_keys(opened.select("_group", PERSON, *ADDRESS, "change_date"), ["_group", PERSON], "customer_key", offset=base)
+    keyed = dense_keys(
+        opened.select("_group", PERSON, *ADDRESS, "change_date"), ["_group", PERSON], "customer_key",
+        offset=base, known_rows=counts["new"] + counts["changed"],
+    )
     inserted = keyed.select(
         "customer_key", PERSON, *ADDRESS, F.col("change_date").alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),

@@ -84,3 +84,12 @@ def test_rank_select(spark):
     for parts in (1, 2, 3):
         got = {(r.g, r.r): r.v for r in ordered.rank_select(counts, "g", "v", "c", ranks, "r", partitions=parts).collect()}
         assert got == {("w", 2): 2, ("x", 2): 5, ("x", 4): 7}
+
+
+def test_dense_keys_small_path_equals_sliced_path(spark):
+    rows = _events(120, seed=11)
+    df = spark.createDataFrame(rows, "k string, t int, id string, city string")
+    order = ["k", "t", "id"]
+    a = {r.id: r.n for r in ordered.dense_keys(df, order, "n", offset=5, partitions=4).collect()}
+    b = {r.id: r.n for r in ordered.dense_keys(df, order, "n", offset=5, known_rows=len(rows)).collect()}
+    assert a == b and sorted(a.values()) == list(range(6, 6 + len(rows)))
