@@ -18,6 +18,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Ordered scans checkpoint once each; let Spark remove those files when they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
