@@ -8,7 +8,7 @@ from strata.jobs.common import source
 from strata.jobs.history import clean_inputs
 from strata.jobs.common import fresh_store
 from strata.plans import history, merge
-from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, merge_ctes, with_ctes
+from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, batch_chain_ctes, merge_ctes, with_ctes
 
 DIM = ("gold", "dim_customers")
 STAGING = ("gold", "stg_customer_changes")
@@ -112,3 +112,14 @@ SCD2_INSERT_NEW_SQL = _m("SELECT * FROM inserted_new")
 SCD2_INSERT_SUCCESSORS_SQL = _m("SELECT * FROM inserted_successors")
 SCD2_MERGE_INCREMENT_SQL = _m("""
 SELECT * FROM closed_dim UNION ALL SELECT * FROM inserted_new UNION ALL SELECT * FROM inserted_successors""")
+
+
+def _chain(batch_ids):
+    ctes, final = batch_chain_ctes(batch_ids)
+    return with_ctes(CLEAN_CTES, HISTORY_CTES, ctes, select=f"SELECT * FROM {final}")
+
+
+# Batches are numbered 1 to 24 in the staging data; each is validated against the dimension
+# left by the batches before it.
+ATOMIC_APPLY_SQL = _chain([1, 5])
+SCD2_APPLY_BATCHES_SQL = _chain(list(range(1, 25)))
