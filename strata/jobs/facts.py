@@ -28,6 +28,16 @@ def _clean(spark, source_dir):
     }
 
 
+def computed_star(spark: SparkSession, source_dir: str) -> dict:
+    """Clean tables, both dimensions and the fact as DataFrames, without publishing any table
+    (for reports that only read them)."""
+    c = _clean(spark, source_dir)
+    dim = history.rebuild_dim_customers(c["orders"], c["customers"])
+    products = gold.dim_products(c["products"])
+    fact = gold.fact_sales(c["orders"], c["customers"], dim, c["items"], products, c["payments"])
+    return {**c, "dim_customers": dim, "dim_products": products, "fact": fact}
+
+
 def _published_fact(spark, source_dir, label):
     """Clean tables published to a fresh warehouse, then dimensions and the partitioned fact."""
     store = fresh_store(spark, label)
@@ -99,9 +109,8 @@ def measure_addition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose item count differs between the clean items and the fact."""
-    store, fact = _published_fact(spark, source_dir, "reconcile_by_key")
-    items = store.read(CLEAN, "clean_order_items")
-    return count_diff(items, fact, "order_id", "item_rows", "fact_rows")
+    star = computed_star(spark, source_dir)
+    return count_diff(star["items"], star["fact"], "order_id", "item_rows", "fact_rows")
 
 
 # Reference SQL (DuckDB, over views named after the raw tables).

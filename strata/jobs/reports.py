@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.facts import _published_fact
+from strata.jobs.facts import computed_star
 from strata.jobs.history import clean_inputs, rebuilt_dim
 from strata.plans import reports, silver
 from strata.jobs.common import source
 from strata.plans.sqlparts import CLEAN_CTES, FACT_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
-from strata.plans.warehouse import GOLD
 
 
 def monthly_revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    store, fact = _published_fact(spark, source_dir, "revenue_by_city")
-    return reports.monthly_revenue_by_city(fact, store.read(GOLD, "dim_customers"))
+    star = computed_star(spark, source_dir)
+    return reports.monthly_revenue_by_city(star["fact"], star["dim_customers"])
 
 
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    store, fact = _published_fact(spark, source_dir, "sales_by_category")
-    return reports.sales_by_category_month(fact, store.read(GOLD, "dim_products"))
+    star = computed_star(spark, source_dir)
+    return reports.sales_by_category_month(star["fact"], star["dim_products"])
 
 
 def late_delivery_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
