@@ -20,9 +20,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
     # Ordered scans checkpoint once each; let Spark remove those files when they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Snapshot folders are invisible until their commit record exists, so the faster output
-    # committer (no second rename at job commit) cannot expose partial results.
-    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     # Scan splits and post-shuffle partitions of about 128 MB keep tasks within memory.
     "spark.sql.files.maxPartitionBytes": "134217728",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
