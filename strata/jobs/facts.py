@@ -13,7 +13,7 @@ from strata.operators.aggregates import first_per_key, with_group_totals
 from strata.operators.quality import count_diff
 from strata.plans import gold, history, silver
 from strata.plans.sqlparts import CLEAN_CTES, FACT_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
-from strata.plans.warehouse import CLEAN, build_gold
+from strata.plans.warehouse import write_fact
 
 
 def _clean(spark, source_dir):
@@ -39,10 +39,11 @@ def computed_star(spark: SparkSession, source_dir: str) -> dict:
 
 
 def _published_fact(spark, source_dir, label):
-    """Clean tables published to a fresh warehouse, then dimensions and the partitioned fact."""
+    """The fact computed from the source tables and written to a fresh warehouse, partitioned
+    by purchase date and clustered by customer key and product; returns the store and the
+    fact read back."""
     store = fresh_store(spark, label)
-    silver.build_silver(store, raw_tables(spark, source_dir), CLEAN)
-    return store, build_gold(store)
+    return store, write_fact(store, computed_star(spark, source_dir)["fact"])
 
 
 def dim_products_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
