@@ -17,7 +17,7 @@ from strata.operators.projection import replace_columns as replace
 from strata.operators.quality import multi_valued, repeated_keys
 from strata.plans import silver
 from strata.plans.silver import MEASURES
-from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, MEASURES as SQL_MEASURES, dec, nt, ts, bigint, nulled
+from strata.plans.sqlparts import CLEAN_CTES, MEASURES as SQL_MEASURES, bigint, dec, nulled, ts
 from strata.plans.sqlparts import with_ctes
 from strata.sources.csv import with_lineage
 

@@ -37,14 +37,14 @@ DELIVERED = "delivered"
 UNKNOWN_CATEGORY = "unknown"
 
 
-def order_is_valid(raw_orders: DataFrame) -> F.Column:
+def order_is_valid() -> F.Column:
     """Status exactly 'delivered' (case and white space matter) and a delivery time that parses."""
     return (F.col("order_status") == F.lit(DELIVERED)) & parse_timestamp("order_delivered_customer_date").isNotNull()
 
 
 def valid_orders(raw_orders: DataFrame) -> DataFrame:
     """Raw order rows that order cleaning keeps, all columns unchanged as text."""
-    return raw_orders.filter(F.coalesce(order_is_valid(raw_orders), F.lit(False)))
+    return raw_orders.filter(F.coalesce(order_is_valid(), F.lit(False)))
 
 
 def clean_orders(raw_orders: DataFrame) -> DataFrame:

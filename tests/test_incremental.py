@@ -1,6 +1,5 @@
 """Applying change batches in order: resumable, all-or-nothing, and the same as a stream."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
