@@ -35,9 +35,21 @@ def _asc(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def _slices(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+TIE = "_tie"
+
+
+def _slices(df: DataFrame, order: Sequence[Column], partitions: int | None) -> tuple[DataFrame, list[Column]]:
+    """Range-partition on ``order`` plus a random last key, and tag each row with its slice.
+
+    Rows equal on ``order`` are interchangeable for every scan here, so the random key changes
+    no result; it lets the range partitioner split a huge run of equal keys (for example many
+    copies of one row) over several slices instead of one. Returns the rows and the full order
+    (with the random key) that windows inside a slice must use.
+    """
     n = partitions or shuffle_partitions(df.sparkSession)
-    return df.repartitionByRange(n, *order).withColumn(PART, F.spark_partition_id())
+    full = list(order) + [F.col(TIE).asc()]
+    ranged = df.withColumn(TIE, F.rand(7)).repartitionByRange(n, *full).withColumn(PART, F.spark_partition_id())
+    return ranged, full
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -96,8 +108,9 @@ def with_next(
     ``order`` is the order within a key; rows are globally ordered by ``key`` then ``order``.
     """
     full = ([F.col(key).asc_nulls_first()] if key else []) + [_asc(c) for c in order]
+    sliced, full = _slices(df, full, partitions)
     w = _slice_window(full)
-    local = _slices(df, full, partitions).withColumn(POS, F.row_number().over(w))
+    local = sliced.withColumn(POS, F.row_number().over(w))
     if value is not None:
         nxt = F.struct(F.col(key).alias("k"), F.col(value).alias("v"))
         local = local.withColumn("_lead", F.lead(nxt).over(w))
@@ -114,7 +127,7 @@ def with_next(
     summary = summary.drop("_first")
 
     out = local.join(F.broadcast(summary), PART)
-    helpers = [PART, POS, "_n", "_base"]
+    helpers = [PART, POS, TIE, "_n", "_base"]
     if value is not None:
         nxt_row = F.when(F.col(POS) == F.col("_n"), F.col("_succ")).otherwise(F.col("_lead"))
         out = out.withColumn("_nx", nxt_row).withColumn(
@@ -145,11 +158,12 @@ def islands(
     (NULL on a key's first row). ``order`` must make the order within a key total.
     """
     full = [F.col(key).asc_nulls_first()] + [_asc(c) for c in order]
+    sliced, full = _slices(df, full, partitions)
     w = _slice_window(full)
     run = w.rowsBetween(*_RUN)
     row = F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in tracked])
 
-    local = _slices(df, full, partitions).select(
+    local = sliced.select(
         "*", F.lag(row).over(w).alias("_prev"), F.row_number().over(w).alias(POS)
     )
     pstart = F.col("_prev").isNull() | ~F.col("_prev.k").eqNullSafe(F.col(key))
@@ -205,7 +219,7 @@ def islands(
     for c in tracked:
         out = out.withColumn(f"{previous_prefix}{c}", F.when(same, F.col(f"_pv.{c}")))
     return out.drop(
-        PART, POS, "_prev", "_ps", "_f", "_cum", "_scum", "_spos",
+        PART, POS, TIE, "_prev", "_ps", "_f", "_cum", "_scum", "_spos",
         "_carry", "_ps1", "_f1", "_adj", "_carry_island", "_pv",
     )
 
@@ -243,8 +257,9 @@ def as_of_join(
     merged = ev.unionByName(vs, allowMissingColumns=True)
 
     full = [F.col(c).asc_nulls_first() for c in ("_k", "_d", "_kind", "_vo")]
+    sliced, full = _slices(merged, full, partitions)
     w = _slice_window(full)
-    local = _slices(merged, full, partitions).select(
+    local = sliced.select(
         "*",
         F.last("_v", ignorenulls=True).over(w.rowsBetween(*_RUN)).alias("_c"),
         F.row_number().over(w).alias(POS),
@@ -268,7 +283,7 @@ def as_of_join(
         & (F.col(f"_r.{valid_to}").isNull() | (F.col("_d") < F.col(f"_r.{valid_to}")))
     )
     out = out.filter(keep).withColumns({c: F.col(f"_r.{c}") for c in version_cols})
-    return out.drop("_k", "_d", "_kind", "_vo", "_v", "_c", POS, PART, "_carry", "_r")
+    return out.drop("_k", "_d", "_kind", "_vo", "_v", "_c", POS, PART, TIE, "_carry", "_r")
 
 
 def rank_select(
@@ -289,10 +304,9 @@ def rank_select(
     """
     full = [F.col(group).asc_nulls_first(), F.col(value).asc_nulls_first()]
     # A slice may hold the end of one group and the start of the next: count per group.
-    w = Window.partitionBy(PART, group).orderBy(F.col(value).asc_nulls_first())
-    local = _slices(counts.select(group, value, count), full, partitions).withColumn(
-        "_cum", F.sum(count).over(w.rowsBetween(*_RUN))
-    )
+    sliced, full = _slices(counts.select(group, value, count), full, partitions)
+    w = Window.partitionBy(PART, group).orderBy(*full[1:])
+    local = sliced.withColumn("_cum", F.sum(count).over(w.rowsBetween(*_RUN)))
     local = _materialize(local)
     totals = local.groupBy(PART, group).agg(F.sum(count).alias("_t"))
     bw = Window.partitionBy(group).orderBy(PART)

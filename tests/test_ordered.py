@@ -92,3 +92,18 @@ def test_dense_keys_small_path_equals_sliced_path(spark):
     a = {r.id: r.n for r in ordered.dense_keys(df, order, "n", offset=5, partitions=4).collect()}
     b = {r.id: r.n for r in ordered.dense_keys(df, order, "n", offset=5, known_rows=len(rows)).collect()}
     assert a == b and sorted(a.values()) == list(range(6, 6 + len(rows)))
+
+
+def test_copies_split_across_slices_keep_results(spark):
+    # 600 identical events of one key, plus a few others: equal sort keys spread over slices.
+    rows = [("hot", 5, "e", "a")] * 600 + [("hot", 7, "f", "b"), ("cold", 1, "g", "a")]
+    df = spark.createDataFrame(rows, "k string, t int, id string, city string")
+    got = ordered.islands(df, "k", ["t", "id"], ["city"], partitions=6).collect()
+    hot = [r for r in got if r.k == "hot"]
+    assert sum(r.version_start for r in hot) == 2
+    assert sorted({r.island for r in hot if r.id == "e"}) == [1]
+    assert [r.island for r in hot if r.id == "f"] == [2]
+    versions = spark.createDataFrame([("hot", 1, 0, None)], "k string, key int, vf int, vt int")
+    events = spark.createDataFrame([(f"x{i}", "hot", 5) for i in range(600)], "id string, k string, d int")
+    joined = ordered.as_of_join(events, versions, "k", "d", "vf", "vt", "key", ["key"], partitions=6)
+    assert joined.count() == 600 and {r.key for r in joined.collect()} == {1}
