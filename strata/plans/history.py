@@ -76,13 +76,51 @@ def version_intervals(collapsed: DataFrame, number: str | None = "customer_key",
     return with_next(v, PERSON, _version_order(), "valid_from", "valid_to", number=number, partitions=partitions)
 
 
-def rebuild_dim_customers(clean_orders: DataFrame, clean_customers: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The customer dimension rebuilt from the whole order history."""
-    events = customer_events(clean_orders, clean_customers)
-    versions = version_intervals(collapse_islands(flag_islands(events, partitions)), partitions=partitions)
+def scd2_from_history(
+    events: DataFrame,
+    key: str,
+    ts: str,
+    tracked: list[str],
+    carried: list[str],
+    tiebreak: list[str],
+    key_name: str = "customer_key",
+    attribute_order: list[str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """A type 2 dimension rebuilt from dated events of any entity.
+
+    Per ``key``, events are ordered by ``ts`` then ``tiebreak`` (NULLs first). A new island
+    starts on the first event and whenever a ``tracked`` value differs from the previous event's
+    (NULL-safe). Each distinct (island, tracked and ``carried`` values) is one version, valid
+    from the UTC date of its earliest event until the next version's start; ``key_name`` numbers
+    versions 1..N by key, then version order.
+    """
+    order = [ts, *tiebreak]
+    attrs = attribute_order or [*tracked, *carried]
+    flagged = islands(events, key, order, tracked, partitions=partitions)
+    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    collapsed = flagged.groupBy(key, "island", *attrs).agg(first).withColumn("valid_from", utc_date(f"_first.{ts}"))
+    versions = with_next(
+        collapsed, key, [F.col(f"_first.{c}").asc_nulls_first() for c in order],
+        "valid_from", "valid_to", number=key_name, partitions=partitions,
+    )
     return versions.select(
-        F.col("customer_key"), PERSON, *ADDRESS, "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        key_name, key, *attrs, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
+def rebuild_dim_customers(clean_orders: DataFrame, clean_customers: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The customer dimension rebuilt from the whole order history: islands of equal city, one
+    version per (island, zip, state), events ordered by purchase time, order id, then address."""
+    return scd2_from_history(
+        customer_events(clean_orders, clean_customers),
+        key=PERSON,
+        ts="order_purchase_timestamp",
+        tracked=TRACKED,
+        carried=["customer_zip_code_prefix", "customer_state"],
+        tiebreak=EVENT_ORDER[1:],
+        attribute_order=ADDRESS,
+        partitions=partitions,
     )
 
 
