@@ -25,12 +25,37 @@ from strata.llm.chunks import ChunkEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def read_ranks(ranked: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, given as lines of base64 bytes and rank."""
+    lines = (line.split() for line in ranked.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+class TokenBytes:
+    """Decoder: the bytes of all tokens in one array."""
+
+    def __init__(self, ranked: bytes):
+        tokens = sorted((rank, token) for token, rank in read_ranks(ranked).items())
+        self.ids = np.array([rank for rank, _ in tokens], np.uint32)
+        self.lengths = np.array([len(token) for _, token in tokens], np.int64)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.content = np.frombuffer(b"".join(token for _, token in tokens), np.uint8)
+
+    def decode(self, packed: bytes) -> bytes:
+        """Copies each token's bytes out of one array of all tokens; an unknown id raises."""
+        at = np.searchsorted(self.ids, ids := np.frombuffer(packed, "<u4"))
+        if len(ids) and (at.max() == len(self.ids) or (self.ids[at] != ids).any()):
+            raise ValueError("an id is not in the vocabulary")
+        size = self.lengths[at]
+        shift = self.begins[at] - (np.cumsum(size) - size)
+        return self.content[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
+
+
 class BytePairs:
-    """Encoder for ranked tokens, given as lines of base64 bytes and rank."""
+    """Encoder for ranked tokens."""
 
     def __init__(self, ranked: bytes, pattern: str = SPLIT_PATTERN):
-        lines = (line.split() for line in ranked.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = read_ranks(ranked)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(pattern)
         self.automaton = ahocorasick.Automaton()
@@ -45,10 +70,6 @@ class BytePairs:
         for rank in sorted(self.tokens):
             self.parts[rank] = self._made_from(rank)
         self.pieces: dict[str, bytes] = {}
-        self.ids = np.array(sorted(self.tokens), np.uint32)
-        self.lengths = np.array([self.sizes[i] for i in self.ids.tolist()], np.int64)
-        self.begins = np.cumsum(self.lengths) - self.lengths
-        self.content = np.frombuffer(b"".join(self.tokens[i] for i in self.ids.tolist()), np.uint8)
 
     def _prefix(self, token: bytes) -> int:
         """The longest other token that this one starts with; -1 if there is none."""
@@ -121,7 +142,7 @@ class BytePairs:
         for piece in self.pattern.findall(text):
             ids = self.pieces.get(piece)
             if ids is None:
-                if len(self.pieces) > 400_000:
+                if len(self.pieces) > 120_000:
                     self.pieces.clear()
                 ids = np.array(self._piece(piece), "<u4").tobytes()
                 if len(piece) < 100:
@@ -129,31 +150,26 @@ class BytePairs:
             packed.append(ids)
         return b"".join(packed)
 
-    def decode(self, packed: bytes) -> bytes:
-        """Copies each token's bytes out of one array of all tokens; an unknown id raises."""
-        at = np.searchsorted(self.ids, ids := np.frombuffer(packed, "<u4"))
-        if len(ids) and (at.max() == len(self.ids) or (self.ids[at] != ids).any()):
-            raise ValueError("an id is not in the vocabulary")
-        size = self.lengths[at]
-        shift = self.begins[at] - (np.cumsum(size) - size)
-        return self.content[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
-
 
 @functools.lru_cache(maxsize=2)
-def _encoder(ranked: bytes, pattern: str) -> tuple[BytePairs, ChunkEncoder]:
+def _encoder(ranked: bytes, pattern: str) -> ChunkEncoder:
     pairs = BytePairs(ranked, pattern)
-    return pairs, ChunkEncoder(lambda texts: [pairs.encode(text) for text in texts])
+    return ChunkEncoder(lambda texts: [pairs.encode(text) for text in texts])
+
+
+@functools.lru_cache(maxsize=2)
+def _decoder(ranked: bytes) -> TokenBytes:
+    return TokenBytes(ranked)
 
 
-def _with_binary(df: DataFrame, source: str, target: str, rank_file: str, pattern: str, convert) -> DataFrame:
+def _with_binary(df: DataFrame, source: str, target: str, rank_file: str, convert) -> DataFrame:
     with open(rank_file, "rb") as f:
         shared = df.sparkSession.sparkContext.broadcast(f.read())  # as large as the vocabulary
     kept = [f for f in df.schema.fields if f.name != target]
 
     def apply(batches):
-        encoder = _encoder(shared.value, pattern)
         for batch in batches:
-            new = pa.array(convert(encoder, batch.column(source)), pa.binary())
+            new = pa.array(convert(shared.value, batch.column(source).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), new], [*(f.name for f in kept), target])
 
     return df.mapInArrow(apply, T.StructType([*kept, T.StructField(target, T.BinaryType())]))
@@ -165,11 +181,9 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "toke
     A null text counts as empty and has no ids. Other columns pass through; one named like the new
     column is replaced.
     """
-    return _with_binary(docs, text, ids, rank_file, pattern, lambda encoder, column: encoder[1](column.to_pylist()))
+    return _with_binary(docs, text, ids, rank_file, lambda ranked, texts: _encoder(ranked, pattern)(texts))
 
 
 def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Append the UTF-8 bytes that packed ids stand for; null ids count as none."""
-    return _with_binary(
-        docs, ids, decoded, rank_file, SPLIT_PATTERN, lambda encoder, column: [encoder[0].decode(x or b"") for x in column.to_pylist()]
-    )
+    return _with_binary(docs, ids, decoded, rank_file, lambda ranked, packed: [_decoder(ranked).decode(x or b"") for x in packed])

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-CACHED_CHUNKS = 600_000
-TEXT_BATCH = 2_000_000
+CACHED_CHUNKS = 150_000
+TEXT_BATCH = 1_000_000
 
 
 class ChunkEncoder:
