@@ -14,7 +14,6 @@ from strata.functions.expr import (
     any_differs,
     composite_key,
     fill_constant,
-    valid_on,
 )
 
 __all__ = [
@@ -32,5 +31,4 @@ __all__ = [
     "any_differs",
     "composite_key",
     "fill_constant",
-    "valid_on",
 ]

@@ -20,14 +20,20 @@ def composite_key(*parts: str | Column, sep: str = "-") -> Column:
     return F.concat(*cols)
 
 
-def add_exact(a: str | Column, b: str | Column, precision: int = 38, scale: int = 9) -> Column:
-    """Add two decimals keeping ``scale`` decimal places; NULL if either side is NULL.
+def add_exact(a: str | Column, b: str | Column) -> Column:
+    """Add two decimal(38,9) values exactly; NULL if either is NULL or the sum does not fit.
 
-    Adding two decimal(38, s) values would widen the result and drop a decimal place, so both
-    sides are narrowed by one digit of precision first and the sum is cast back.
+    Spark widens the sum of two such values and drops a decimal place for it. Values with a digit to
+    spare are therefore narrowed first; the others are added as whole numbers of billionths.
     """
-    t = f"decimal({precision - 1},{scale})"
-    return (_col(a).cast(t) + _col(b).cast(t)).cast(f"decimal({precision},{scale})")
+    a, b = (_col(x).cast("decimal(38,9)") for x in (a, b))
+    narrow = a.try_cast("decimal(37,9)") + b.try_cast("decimal(37,9)")
+    units = [F.replace(x.cast("string"), F.lit("."), F.lit("")).cast("decimal(38,0)") for x in (a, b)]
+    total = F.try_add(*units).cast("string")
+    digits = F.lpad(F.replace(total, F.lit("-"), F.lit("")), 39, "0")
+    sign = F.when(total.startswith("-"), "-").otherwise("")
+    wide = F.concat(sign, F.substring(digits, 1, 30), F.lit("."), F.substring(digits, 31, 9))
+    return F.coalesce(narrow.cast("decimal(38,9)"), wide.try_cast("decimal(38,9)"))
 
 
 def any_differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
@@ -41,9 +47,3 @@ def any_differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
 def fill_constant(c: str | Column, value) -> Column:
     """Replace NULL by a constant, keeping every other value unchanged."""
     return F.coalesce(_col(c), F.lit(value))
-
-
-def valid_on(day: str | Column, valid_from: str | Column, valid_to: str | Column) -> Column:
-    """Half-open validity test: valid_from <= day < valid_to, a NULL valid_to meaning open."""
-    d, lo, hi = _col(day), _col(valid_from), _col(valid_to)
-    return (d >= lo) & (hi.isNull() | (d < hi))

@@ -32,7 +32,7 @@ def parse_timestamp(c: str | Column) -> Column:
     t = strip_ws(c)
     parts = [F.regexp_extract(t, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
     return F.when(
-        t.rlike(TIMESTAMP_PATTERN),
+        t.rlike(TIMESTAMP_PATTERN) & (parts[5] < 60),  # Spark would carry a 60th second into the next minute
         F.try_make_timestamp(*parts[:5], parts[5].cast("decimal(8,6)"), F.lit("UTC")),
     )
 

@@ -61,4 +61,4 @@ def null_tokens(
 
 def strip_ws(c: str | Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks), keeping inner text."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\v"))

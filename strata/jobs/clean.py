@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions import null_tokens, parse_bigint, parse_decimal, parse_timestamp, utc_date
 from strata.functions.expr import fill_constant as fill_null
 from strata.jobs.common import fresh_store, raw_tables, source
-from strata.operators.aggregates import approx_medians, exact_lower_medians, row_count as count_rows
+from strata.operators.aggregates import approx_medians, approx_quantiles, exact_lower_medians, row_count as count_rows
 from strata.operators.joins import attach_stats, keep_referenced
 from strata.operators.projection import extend_columns as extend, project_rename as project
 from strata.operators.projection import replace_columns as replace
@@ -131,8 +131,8 @@ def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
 def quantile_array_element(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate (min, median, max) of product weight as an array, and its element 1."""
     typed = silver.typed_products(source(spark, source_dir, "shop_products"))
-    arr = F.percentile_approx("product_weight_g", [0.0, 0.5, 1.0], 10_000).cast("array<decimal(38,9)>")
-    return typed.agg(arr.alias("boundaries")).select("boundaries", F.col("boundaries")[1].alias("picked"))
+    found = approx_quantiles(typed, {"boundaries": "product_weight_g"}, [0.0, 0.5, 1.0])
+    return found.select("boundaries", F.col("boundaries")[1].alias("picked"))
 
 
 def cross_join_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def duplicate_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source keys on more than one raw row, with the number of distinct complete rows."""
     out = None
     for table, keys in DUPLICATE_KEYS.items():
-        part = repeated_keys(null_tokens(source(spark, source_dir, table)), table, keys)
+        part = repeated_keys(source(spark, source_dir, table), table, keys)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -289,13 +289,12 @@ GROUP BY customer_unique_id HAVING COUNT(DISTINCT customer_city) > 1""")
 
 
 def _dup_sql(table, cols, keys):
-    body = nulled(table, cols)
     key = " || '|' || ".join(keys)
     cond = " AND ".join(f"{k} IS NOT NULL" for k in keys)
     return f"""
 SELECT '{table}' AS table_name, {key} AS key_value, CAST(COUNT(*) AS BIGINT) AS row_count,
        CAST(COUNT(DISTINCT ({', '.join(cols)})) AS BIGINT) AS distinct_rows
-FROM ({body}) t WHERE {cond}
+FROM {table} WHERE {cond}
 GROUP BY {key} HAVING COUNT(*) > 1"""
 
 

@@ -136,7 +136,10 @@ PARTITION_COUNT_SQL = with_ctes(CLEAN_CTES, STAR_ROWS, select="""
 SELECT order_id, order_item_id, product_id,
        CAST(COUNT(product_id) OVER (PARTITION BY order_id, product_id) AS BIGINT) AS order_product_qty
 FROM star""")
-PREAGGREGATE_CHILD_SQL = _f("SELECT * FROM payment_summary")
+PREAGGREGATE_CHILD_SQL = _f("""
+SELECT order_id, CAST(SUM(payment_installments) AS BIGINT) AS total_payment_installments,
+       CAST(COUNT(*) AS BIGINT) AS payment_rows
+FROM clean_order_payments GROUP BY order_id""")
 COMPOSITE_KEY_SQL = with_ctes(CLEAN_CTES, select="""
 SELECT order_id, order_item_id, order_id || '-' || order_item_id AS fact_id FROM clean_order_items""")
 MEASURE_ADDITION_SQL = with_ctes(CLEAN_CTES, select="""

@@ -107,7 +107,7 @@ def _h(select):
 
 LAG_PREVIOUS_VALUE_SQL = _h("SELECT customer_unique_id, order_id, order_purchase_timestamp, customer_city, previous_city FROM lagged")
 FLAG_VERSION_START_SQL = _h(
-    "SELECT customer_unique_id, order_id, order_purchase_timestamp, customer_city, CAST(version_start AS INTEGER) AS version_start FROM flagged"
+    "SELECT customer_unique_id, order_id, order_purchase_timestamp, customer_city, CAST(version_start AS INTEGER) AS version_start FROM islanded"
 )
 RUNNING_SUM_ISLANDS_SQL = _h("""
 SELECT customer_unique_id, order_id, order_purchase_timestamp, customer_city, customer_zip_code_prefix,

@@ -25,20 +25,32 @@ def row_count(df: DataFrame, condition: Column | None = None, name: str = "rows"
     return df.agg(F.count(F.when(condition, 1)).alias(name))
 
 
+def approx_quantiles(
+    df: DataFrame, columns: Mapping[str, str], shares: Sequence[float], accuracy: int = MEDIAN_ACCURACY
+) -> DataFrame:
+    """One row with the approximate quantiles of each column as an array (``{output: input}``).
+
+    Each is one of the column's values, with rank within n/accuracy of the wanted one; an all-NULL
+    column gives NULLs. The sketch works on doubles, which hold some 15 digits, so a second pass
+    returns the stored value behind each.
+    """
+    double = {out: F.col(src).cast("double") for out, src in columns.items()}
+    found = df.agg(*(F.percentile_approx(x, list(shares), accuracy).alias(f"_{out}") for out, x in double.items()))
+    stored = lambda out, i: F.min(F.when(double[out] == F.col(f"_{out}")[i], F.col(columns[out])))
+    return df.crossJoin(F.broadcast(found)).agg(
+        *(F.array(*(stored(out, i) for i in range(len(shares)))).alias(out) for out in columns)
+    )
+
+
 def approx_medians(
     df: DataFrame,
     columns: Mapping[str, str],
     accuracy: int = MEDIAN_ACCURACY,
     dtype: str = DECIMAL,
 ) -> DataFrame:
-    """One row with the approximate lower median of each column (``{output: input}``).
-
-    The result is one of the column's values, with rank within n/accuracy of ceil(n/2); it is
-    exact while n is below the sketch's capacity. An all-NULL column gives NULL.
-    """
-    return df.agg(
-        *[F.percentile_approx(F.col(src), 0.5, accuracy).cast(dtype).alias(out) for out, src in columns.items()]
-    )
+    """One row with the approximate lower median of each column, as ``approx_quantiles`` finds it."""
+    found = approx_quantiles(df, columns, [0.5], accuracy)
+    return found.select(*(F.col(out)[0].cast(dtype).alias(out) for out in columns))
 
 
 def exact_lower_medians(

@@ -1,4 +1,4 @@
-"""Joins used by the warehouse: inner, semi, one-row statistics and size-checked broadcast."""
+"""Joins used by the warehouse: semi joins and one-row statistics."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a join side that is broadcast after an explicit check.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join; NULL keys never match, repeated keys multiply."""
-    return left.join(right, on, "inner")
-
 
 def keep_referenced(child: DataFrame, parent: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``child`` whose key occurs in ``parent``; never duplicates a child row."""
@@ -29,20 +21,3 @@ def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     so broadcasting it is safe at any input size.
     """
     return df.crossJoin(F.broadcast(stats))
-
-
-def join_checked(
-    large: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only after counting it; otherwise a shuffle join.
-
-    The shuffle join relies on adaptive execution to split skewed keys of ``large``.
-    """
-    n = small.count()
-    if n <= max_rows:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)

@@ -43,12 +43,14 @@ def _slices(df: DataFrame, order: Sequence[Column], partitions: int | None) -> t
 
     Rows equal on ``order`` are interchangeable for every scan here, so the random key changes
     no result; it lets the range partitioner split a huge run of equal keys (for example many
-    copies of one row) over several slices instead of one. Returns the rows and the full order
+    copies of one row) over several slices instead of one. The rows are stored with that key before
+    they are dealt out: a task that runs again then reads the same keys, however its input was
+    ordered, and can't put a row on the other side of a border. Returns the rows and the full order
     (with the random key) that windows inside a slice must use.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     full = list(order) + [F.col(TIE).asc()]
-    ranged = df.withColumn(TIE, F.rand(7)).repartitionByRange(n, *full).withColumn(PART, F.spark_partition_id())
+    ranged = _materialize(df.withColumn(TIE, F.rand(7))).repartitionByRange(n, *full).withColumn(PART, F.spark_partition_id())
     return ranged, full
 
 
@@ -66,29 +68,18 @@ _RUN = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-# Largest row count numbered by one ordered window in a single task, when the count is known.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def dense_keys(
     df: DataFrame,
     order: Sequence[str | Column],
     name: str,
     offset: int | Column = 0,
     partitions: int | None = None,
-    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = offset + row number over ``order`` (which must be a total order).
 
     Equals ``row_number() over (order by ...)`` plus the offset, without a single-partition
-    window: each range slice numbers its rows locally and adds the sizes of earlier slices. When
-    the caller knows the input has at most ``SINGLE_TASK_ROWS`` rows (``known_rows``), the plain
-    ordered window is used instead, which skips the slicing passes.
+    window: each range slice numbers its rows locally and adds the sizes of earlier slices.
     """
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        off = offset if isinstance(offset, Column) else F.lit(offset)
-        w = Window.orderBy(*[_asc(c) for c in order])
-        return df.withColumn(name, (off + F.row_number().over(w)).cast("bigint"))
     return with_next(df, None, order, None, None, number=name, offset=offset, partitions=partitions)
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from strata.functions import add_exact, composite_key, utc_date
 from strata.functions.parse import DECIMAL
 from strata.operators.aggregates import to_grain
-from strata.operators.joins import join_checked, keep_referenced
+from strata.operators.joins import keep_referenced
 from strata.operators.projection import project_rename
 from strata.plans.history import resolve_versions
 from strata.plans.silver import PRODUCT_COLUMNS
 from strata.plans.sqlparts import CLEAN_CTES, FACT_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
+from strata.session import checkpoint_dir
 
 FACT_COLUMNS = [
     "fact_id", "order_id", "order_item_id", "customer_key", "product_id", "order_status",
@@ -51,10 +52,7 @@ def star_join(clean_orders: DataFrame, clean_items: DataFrame, products: DataFra
 
     Repeated order rows or product rows multiply an item; payments only filter.
     """
-    items = join_checked(
-        clean_items.select("order_id", "order_item_id", "product_id", "price", "freight_value"),
-        products.select("product_id"), "product_id",
-    )
+    items = clean_items.select("order_id", "order_item_id", "product_id", "price", "freight_value").join(products.select("product_id"), "product_id")
     joined = items.join(clean_orders.select("order_id"), "order_id", "inner")
     paid = keep_referenced(joined, clean_payments, "order_id")
     return paid.select("order_id", "order_item_id", "product_id", "price", "freight_value")
@@ -69,8 +67,11 @@ def item_measures(rows: DataFrame, price: str = "price", freight: str = "freight
 
     Instead of windows (which hold a whole order in one task) the rows are reduced to one row
     per (order, product) with map-side partial aggregation, the order totals are summed from
-    those, and the result is joined back to the rows once.
+    those, and the result is joined back to the rows once. The rows are stored before, so that the
+    joins behind them run once.
     """
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     per_product = rows.groupBy("order_id", "product_id").agg(
         F.count("product_id").cast("bigint").alias("order_product_qty"),
         F.sum(price).cast(DECIMAL).alias("order_product_total_sale"),
@@ -101,10 +102,7 @@ def fact_sales(
         "order_id", "customer_key", "order_status", "order_purchase_date",
         utc_date("order_delivered_customer_date").alias("order_delivered_date"),
     )
-    items = join_checked(
-        clean_items.select("order_id", "order_item_id", "product_id", "price", "freight_value"),
-        products.select("product_id"), "product_id",
-    )
+    items = clean_items.select("order_id", "order_item_id", "product_id", "price", "freight_value").join(products.select("product_id"), "product_id")
     rows = (
         items.join(resolved, "order_id", "inner")
         .join(payment_summary(clean_payments).select("order_id", "total_payment_installments"), "order_id", "inner")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import any_differs
-from strata.operators.joins import BROADCAST_MAX_ROWS, join_checked
 from strata.operators.ordered import dense_keys
 from strata.plans.history import ADDRESS, DIM_COLUMNS, PERSON
 from strata.sources.catalog import TableStore
@@ -116,19 +115,12 @@ def closed_versions(classified: DataFrame) -> DataFrame:
     )
 
 
-def close_changed(dim: DataFrame, classified: DataFrame, known_changed: int | None = None) -> DataFrame:
-    """Every dimension row; current rows of changed persons end at the change date.
-
-    ``known_changed`` (the number of changed rows, when validation already counted them) lets
-    the closing side be broadcast on that bound without counting it again.
-    """
+def close_changed(dim: DataFrame, classified: DataFrame) -> DataFrame:
+    """Every dimension row; current rows of changed persons end at the change date."""
     closing = classified.filter(F.col("action") == "changed").select(
         F.col("current_key").alias("customer_key"), F.col("change_date").alias("_close")
     )
-    if known_changed is not None and known_changed <= BROADCAST_MAX_ROWS:
-        joined = dim.join(F.broadcast(closing), "customer_key", "left")
-    else:
-        joined = join_checked(dim, closing, "customer_key", "left")
+    joined = dim.join(closing, "customer_key", "left")
     valid_to = F.when(F.col("_close").isNotNull(), F.col("_close")).otherwise(F.col("valid_to"))
     return joined.select(
         "customer_key", PERSON, *ADDRESS, "valid_from", valid_to.alias("valid_to"),
@@ -167,7 +159,7 @@ def merge_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, dict]:
     classified = classify_changes(dim, batch)
     stats = validate(classified)
     counts = {k: stats[k] for k in ("new", "changed", "unchanged")}
-    closed = close_changed(dim, classified, known_changed=counts["changed"])
+    closed = close_changed(dim, classified)
     if counts["new"] + counts["changed"] == 0:
         return closed.select(*DIM_COLUMNS), counts
     base = highest_key(dim)
@@ -176,7 +168,7 @@ def merge_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, dict]:
     )
     keyed = dense_keys(
         opened.select("_group", PERSON, *ADDRESS, "change_date"), ["_group", PERSON], "customer_key",
-        offset=base, known_rows=counts["new"] + counts["changed"],
+        offset=base,
     )
     inserted = keyed.select(
         "customer_key", PERSON, *ADDRESS, F.col("change_date").alias("valid_from"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from strata.functions import month_start, utc_date
 from strata.functions.parse import DECIMAL
-from strata.operators.joins import join_checked
 from strata.operators.ordered import with_next
 from strata.plans.history import PERSON, resolve_versions
 
@@ -15,7 +14,7 @@ from strata.plans.history import PERSON, resolve_versions
 def monthly_revenue_by_city(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Item revenue per purchase month and the city the customer lived in at purchase."""
     versions = dim_customers.select("customer_key", "customer_city")
-    joined = join_checked(fact.select("customer_key", "order_purchase_date", "product_unit_price"), versions, "customer_key")
+    joined = fact.select("customer_key", "order_purchase_date", "product_unit_price").join(versions, "customer_key")
     return joined.groupBy(month_start("order_purchase_date").alias("month"), "customer_city").agg(
         F.sum("product_unit_price").cast(DECIMAL).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("item_rows"),
@@ -25,7 +24,7 @@ def monthly_revenue_by_city(fact: DataFrame, dim_customers: DataFrame) -> DataFr
 def sales_by_category_month(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Item revenue, item rows and distinct orders per purchase month and product category."""
     products = dim_products.select("product_id", "product_category_name")
-    joined = join_checked(fact.select("product_id", "order_id", "order_purchase_date", "product_unit_price"), products, "product_id")
+    joined = fact.select("product_id", "order_id", "order_purchase_date", "product_unit_price").join(products, "product_id")
     return joined.groupBy(month_start("order_purchase_date").alias("month"), "product_category_name").agg(
         F.sum("product_unit_price").cast(DECIMAL).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("item_rows"),

@@ -10,6 +10,7 @@ error; tables published by earlier steps stay.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,11 +54,15 @@ def build_warehouse(
     csv_folder: str,
     root: str,
     ingested_at: dt.datetime | None = None,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
-    """Run the whole flow from the CSV folder into the warehouse at ``root``; return the fact."""
+    """Run the whole flow from the CSV folder into the warehouse at ``root``; return the fact.
+
+    ``single_line`` names the files without line breaks inside fields, which many tasks can read.
+    """
     store = TableStore(spark, root)
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
-    ingest(spark, csv_folder, list(RAW_FILES.values()), store, RAW, ingested_at)
+    ingest(spark, csv_folder, list(RAW_FILES.values()), store, RAW, ingested_at, single_line)
     raw = {k: store.read(RAW, f[:-4]) for k, f in RAW_FILES.items()}
     silver.build_silver(store, raw, CLEAN)
     return build_gold(store)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,13 +103,18 @@ def ingest(
     store: TableStore,
     layer: str,
     ingested_at: dt.datetime,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Load each listed CSV file of ``folder`` into a raw table named after it (minus ``.csv``).
 
     Stops at the first failing file; files loaded before it stay replaced. Returns one report
-    row per file with parsed and stored counts.
+    row per file with parsed and stored counts. Files named in ``single_line`` are known to have no
+    line break inside a field, so that large ones are read by many tasks.
     """
-    rows = [ingest_file(spark, store, f"{folder.rstrip('/')}/{f}", layer, ingested_at) for f in files]
+    rows = [
+        ingest_file(spark, store, f"{folder.rstrip('/')}/{f}", layer, ingested_at, multiline=f not in single_line)
+        for f in files
+    ]
     return spark.createDataFrame(
         [(r["source_file"], r["table_name"], r["source_rows"], r["loaded_rows"]) for r in rows], REPORT_SCHEMA
     )

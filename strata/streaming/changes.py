@@ -1,10 +1,13 @@
 """The incremental customer load as a Structured Streaming query.
 
-Staged change files land in a folder; each micro-batch may hold one or more whole change batches.
-``foreachBatch`` applies them in ascending ``batch_id`` order through the same all-or-nothing
-merge as the batch job. The stream's checkpoint records which files were read, and the
-dimension's commits record which batches were applied, so a restarted stream neither repeats nor
-skips a batch, even when a micro-batch is replayed after a failure.
+Staged change files land in a folder, and a change batch may be spread over several files that
+arrive in different micro-batches. So arriving rows are first kept beside the stream's checkpoint, and
+a batch is applied only once it is complete: when a higher batch id has arrived, or the input has
+ended. Batches go through the same all-or-nothing merge as in the batch job, in ascending order.
+
+The dimension's commits record which batches were applied, so a restarted stream neither repeats nor
+skips one. Rows that arrive for a batch already processed can't take effect any more; the dimension's
+log then has a row with status ``late`` for that batch.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.merge import BATCH_SCHEMA, apply_batch_id
+from strata.plans.merge import BATCH_SCHEMA, apply_batch_id, last_processed_batch
 from strata.sources.catalog import TableStore
 
 
@@ -25,32 +28,51 @@ def merge_change_stream(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     schema: str = BATCH_SCHEMA,
+    input_ended: bool = True,
 ) -> DataFrame:
-    """Read all change files available in ``landing_dir`` as a stream, merge them batch by batch
-    into ``layer.name``, and return the dimension once the available input is processed.
+    """Read all change files available in ``landing_dir`` as a stream, merge the complete batches
+    into ``layer.name``, and return the dimension.
 
-    Each file must hold whole batches. Within a micro-batch, batches are applied in ascending
-    ``batch_id`` order; when ``max_files_per_trigger`` limits micro-batches, files must also
-    arrive in ascending batch order.
+    With ``input_ended`` false, more files may follow in a later call: the highest batch then waits
+    for them. Rows without a batch id are ignored.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
+    kept = f"{checkpoint_location}/arrived"
+
+    def batch_ids(rows: DataFrame) -> list[int]:
+        ids = rows.select("batch_id").where(F.col("batch_id").isNotNull()).distinct().orderBy("batch_id")
+        return [int(r[0]) for r in ids.collect()]
 
-    def apply_micro_batch(rows: DataFrame, epoch_id: int) -> None:
-        ids = [
-            int(r[0])
-            for r in rows.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct().orderBy("batch_id").collect()
-        ]
-        for b in ids:
+    def apply_complete(all_arrived: bool) -> None:
+        rows = spark.read.schema(f"{schema}, epoch bigint").parquet(kept).drop("epoch")
+        done = last_processed_batch(store, layer, name)
+        ids = batch_ids(rows if done is None else rows.where(F.col("batch_id") > done))
+        for b in ids if all_arrived else ids[:-1]:
             apply_batch_id(store, layer, name, rows, b)
 
+    def keep_micro_batch(rows: DataFrame, epoch_id: int) -> None:
+        done = last_processed_batch(store, layer, name)
+        if done is not None:
+            noted = {(r["properties"].get("batch_id"), r["properties"].get("epoch")) for r in store.history(layer, name)}
+            for b in batch_ids(rows.where(F.col("batch_id") <= done)):
+                if (b, epoch_id) not in noted:
+                    reason = "rows arrived after the batch was processed"
+                    store.mark(layer, name, {"batch_id": b, "status": "late", "reason": reason, "epoch": epoch_id})
+        # A replayed micro-batch writes the same folder again.
+        rows.write.mode("overwrite").parquet(f"{kept}/epoch={epoch_id}")
+        apply_complete(False)
+
     query = (
-        stream.writeStream.foreachBatch(apply_micro_batch)
+        stream.writeStream.foreachBatch(keep_micro_batch)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(kept)
+    if input_ended and folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        apply_complete(True)
     return store.read(layer, name)

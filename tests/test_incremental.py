@@ -1,5 +1,6 @@
 """Applying change batches in order: resumable, all-or-nothing, and the same as a stream."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -54,3 +55,30 @@ def test_stream_matches_batch_run(spark, data_dir, tmp_path):
     again = _rows(merge_change_stream(spark, store, "gold", "dim_customers", landing, str(tmp_path / "ck")))
     batch_store, _ = _setup(spark, data_dir, str(tmp_path / "t"))
     assert streamed == again == _rows(merge.apply_batches(batch_store, "gold", "dim_customers", changes))
+
+
+def test_batch_that_arrives_in_parts_is_applied_whole(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "w"))
+    day = dt.date(2024, 1, 1)
+    dim = "customer_key bigint, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string, valid_from date, valid_to date, is_current boolean"
+    store.overwrite(spark.createDataFrame([(1, "p", "1", "old", "SP", day, None, True)], dim), "gold", "dim_customers")
+    landing, saved = str(tmp_path / "landing"), str(tmp_path / "saved")
+
+    def arrive(*rows):
+        rows = [(b, person, "2", city, "SP", dt.date(2024, 2, b)) for b, person, city in rows]
+        spark.createDataFrame(rows, merge.BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    def run(ended):
+        dim = merge_change_stream(spark, store, "gold", "dim_customers", landing, saved, 1, input_ended=ended)
+        return {(r.customer_unique_id, r.customer_city) for r in dim.collect() if r.is_current}
+
+    arrive((1, "p", "new"))
+    assert run(False) == {("p", "old")}
+    arrive((1, "q", "other"))  # the second part comes after a restart
+    arrive((2, "p", "newer"))
+    assert run(False) == {("p", "new"), ("q", "other")}
+    assert run(True) == {("p", "newer"), ("q", "other")}
+    arrive((1, "r", "too late"))
+    assert run(True) == {("p", "newer"), ("q", "other")}
+    log = [(r.batch_id, r.status) for r in merge.batch_log(store, "gold", "dim_customers").orderBy("version").collect()]
+    assert log == [(1, "applied"), (2, "applied"), (1, "late")]

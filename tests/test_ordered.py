@@ -5,6 +5,8 @@ import random
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from strata.operators import ordered
 
 
@@ -85,12 +87,12 @@ def test_rank_select(spark):
         assert got == {("w", 2): 2, ("x", 2): 5, ("x", 4): 7}
 
 
-def test_dense_keys_small_path_equals_sliced_path(spark):
+def test_dense_keys_do_not_depend_on_slices_or_input_order(spark):
     rows = _events(120, seed=11)
     df = spark.createDataFrame(rows, "k string, t int, id string, city string")
     order = ["k", "t", "id"]
     a = {r.id: r.n for r in ordered.dense_keys(df, order, "n", offset=5, partitions=4).collect()}
-    b = {r.id: r.n for r in ordered.dense_keys(df, order, "n", offset=5, known_rows=len(rows)).collect()}
+    b = {r.id: r.n for r in ordered.dense_keys(df.orderBy(F.desc("id")), order, "n", offset=5, partitions=1).collect()}
     assert a == b and sorted(a.values()) == list(range(6, 6 + len(rows)))
 
 
