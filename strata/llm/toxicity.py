@@ -62,8 +62,8 @@ def train(
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    texts_per_class: int = 6_000,
-    n_features: int = 30_000,
+    texts_per_class: int = 4_000,
+    n_features: int = 8_000,
     epochs: int = 300,
 ) -> ToxicityModel:
     """Learn from a bounded sample: up to ``texts_per_class`` labelled texts with label 1 and 0 each,
@@ -125,9 +125,10 @@ def train(
     target = sparse.label.to_numpy(float)
     present = [np.frombuffer(g, np.int32) for g in sparse.grams]
     length = np.array([len(g) for g in present])
-    row, column = np.repeat(np.arange(len(present)), length), np.concatenate(present)
+    row, column = np.repeat(np.arange(len(present), dtype=np.int32), length), np.concatenate(present)
+    del sparse, present
     scale = best.ratio.to_numpy()
-    value = scale[column]
+    value = scale[column].astype(np.float32)
     weight, bias = np.zeros(len(scale)), 0.0
     power, bias_power = np.full(len(scale), 1e-8), 1e-8
     for _ in range(epochs):
