@@ -7,8 +7,8 @@ those are merged by a sorted shuffle. The long lists are never merged: whether a
 them is probed by binary search in its sorted shingles, when the pair is checked.
 
 Groups of near copies would make each short list name every pair. So each list first links its
-members to a leader of similar size only; what that joins is one group, and the second pass over the
-lists pairs documents of different groups alone. Nothing is capped or dropped on the way.
+members to a few leaders of similar size only; what that joins is one group, and the last pass over
+the lists pairs documents of different groups alone. Nothing is capped or dropped on the way.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.graph import connected_components
 from strata.llm.text import LOWER, mix, runs, span_hashes, text_slices
+from strata.session import scratch_root
 
 WORD = np.ones(256, bool)
 WORD[[32, *range(9, 14)]] = False
@@ -29,6 +30,8 @@ SKETCH_BITS = 256
 #: Two sets with an index of 0.8 differ in 26 bits on average; beyond 80 with a chance under 1e-18.
 SKETCH_DIFFER = 80
 MEMBER_SLOTS = 1 << 22
+#: Near copies of one text need not be similar enough to each other; with 16 leaders, few stay alone.
+LEADERS, LEADER_TURNS = 8, 2
 
 
 def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
@@ -133,6 +136,28 @@ def _short_lists(docs: DataFrame, words: int, percent: int, frequent: np.ndarray
     return docs.mapInArrow(apply, "gram long, doc_id long, n int")
 
 
+def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that name documents of several groups, with each document's group."""
+    grouped = lists.join(groups, lists.doc_id == groups.node, "left").select(
+        "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")
+    )
+    mixed = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return grouped.join(mixed.select("gram"), "gram", "left_semi")
+
+
+def _pairs_with_leaders(lists: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Each document with the leaders of its lists: a few members of similar size, the first ones by
+    a hash that is the same in all lists, so that near copies share their leaders."""
+    size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+    order = Window.partitionBy("gram", size_class).orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+    order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    member = F.struct("doc_id", "group")
+    leaders = F.array(*(F.nth_value(member, k + 1).over(order) for k in range(LEADERS)))
+    led = lists.select("doc_id", "group", leaders.alias("leaders")).distinct()
+    pairs = led.select("doc_id", "group", F.explode("leaders").alias("leader")).where("leader.group <> group")
+    return pairs.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+
+
 def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of documents of different groups that share a list, sizes permitting."""
 
@@ -169,11 +194,15 @@ def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets really overlap enough; sketches spare most others the exact check."""
+    """The pairs whose sets really overlap enough, but for pairs of equal sets; sketches spare
+    most others the exact check."""
     sketch = [f"s{k}" for k in range(4)]
-    side = lambda x: profiles.select(F.col("id").alias(x), *(F.col(s).alias(f"{x}_{s}") for s in sketch)).dropDuplicates([x])
+    side = lambda x: profiles.select(
+        F.col("id").alias(x), F.struct("n", "key_a", "key_b").alias(f"{x}_set"), *(F.col(s).alias(f"{x}_{s}") for s in sketch)
+    ).dropDuplicates([x])
     differ: Column = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in sketch), F.lit(0))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(differ <= SKETCH_DIFFER).select("a", "b").checkpoint()
+    likely = pairs.join(side("a"), "a").join(side("b"), "b")
+    likely = likely.where((differ <= SKETCH_DIFFER) & (F.col("a_set") != F.col("b_set"))).select("a", "b").checkpoint()
 
     # Only documents of likely pairs need their sets. A table of fixed size says which may be among them.
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(MEMBER_SLOTS)).cast("int")
@@ -189,7 +218,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
             packed = [found.tobytes() for found in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(packed, pa.binary())], ["id", "found"])
 
-    found = docs.select("doc_id", "text", slot(F.col("doc_id").cast("long")).alias("slot")).mapInArrow(sets, "id long, found binary").checkpoint()
+    found = docs.select("doc_id", "text", slot(F.col("doc_id").cast("long")).alias("slot")).mapInArrow(sets, "id long, found binary")
 
     def probe(batches):
         for batch in batches:
@@ -234,30 +263,26 @@ def link_similar(
     copies = filled.join(first, ["n", "key_a", "key_b"]).select(F.col("id").alias("a"), "b")
 
     in_list = Window.partitionBy("gram").orderBy("n", "doc_id")
-    size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    lists = (
+    folder = scratch_root(docs.sparkSession, "lists")  # as Parquet, several times smaller than a checkpoint
+    (
         _short_lists(docs.where("doc_id is not null"), words, percent, frequent)
         .withColumn("before", F.lag("doc_id").over(in_list))
         .withColumn("after", F.lead("doc_id").over(in_list))
         .where("before is not null or after is not null")
-        .select("gram", "doc_id", "n", size_class.alias("size_class"))
-        .checkpoint()
-    )
-    in_class = Window.partitionBy("gram", "size_class").orderBy("n", "doc_id")
-    leaders = (
-        lists.select(F.first("doc_id").over(in_class).alias("a"), F.col("doc_id").alias("b")).where("a <> b").distinct()
-    )
-    links = copies.unionByName(_verified(leaders, docs, profiles, words, percent)).checkpoint()
-    groups = connected_components(links)
-
-    grouped = lists.join(groups, lists.doc_id == groups.node, "left").select(
-        "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")
+        .select("gram", "doc_id", "n")
+        .write.parquet(folder)
     )
-    mixed = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    across = _pairs_across_groups(grouped.join(mixed.select("gram"), "gram", "left_semi"), percent)
+    lists = docs.sparkSession.read.parquet(folder)
+    groups = connected_components(copies)
+    stars = lambda: groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    for turn in range(LEADER_TURNS):
+        pairs = _pairs_with_leaders(_mixed_lists(lists, groups), percent, turn)
+        groups = connected_components(stars().unionByName(_verified(pairs, docs, profiles, words, percent)))
+    across = _pairs_across_groups(_mixed_lists(lists, groups), percent)
     more = _verified(across, docs, profiles, words, percent)
-    stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(stars.unionByName(more))
+    components = connected_components(stars().unionByName(more))
+    lists_path = docs.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    lists_path.getFileSystem(docs.sparkSession._jsc.hadoopConfiguration()).delete(lists_path, True)
     return profiles.join(components, profiles.id == components.node, "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
