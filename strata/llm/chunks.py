@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-CACHED_CHUNKS = 150_000
 TEXT_BATCH = 1_000_000
 
 
 class ChunkEncoder:
-    """``encode(texts)`` returns the packed ids of each text; results of chunks are kept."""
+    """``encode(texts)`` returns the packed ids of each text; results of up to ``most`` chunks are kept."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 150_000):
+        self.encode, self.known, self.most = encode, {}, most
 
     def _learn(self, keys: set[str]) -> None:
         new = []
@@ -45,7 +44,7 @@ class ChunkEncoder:
         return result
 
     def _some(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > CACHED_CHUNKS:
+        if len(self.known) > self.most:
             self.known.clear()
         split = [(text or "").split(" ") for text in texts]
         for chunks in split:

@@ -42,7 +42,7 @@ def _encoder(definition: str) -> ChunkEncoder:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, most=500_000)
 
 
 def _dictionary(samples: list[bytes]) -> bytes:
