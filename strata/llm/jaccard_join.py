@@ -6,9 +6,12 @@ longest lists are left aside, so that every partner must occur in one of the rem
 those are merged by a sorted shuffle. The long lists are never merged: whether a candidate is in
 them is probed by binary search in its sorted shingles, when the pair is checked.
 
-Groups of near copies would make each short list name every pair. So each list first links its
-members to a few leaders of similar size only; what that joins is one group, and the last pass over
-the lists pairs documents of different groups alone. Nothing is capped or dropped on the way.
+Groups of near copies would make each short list name every pair. Two things prevent that. A list
+says at which position of a document's lists it stands. For the first list that two documents share,
+no more common shingles can follow than either has left, so most pairs are ruled out by position.
+And each list first links its members to a few leaders only, those with the fewest rarer shingles,
+which are most like the others; what that joins is one group, and the last pass over the lists pairs
+documents of different groups alone. Nothing is capped or dropped on the way.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ SKETCH_BITS = 256
 #: Two sets with an index of 0.8 differ in 26 bits on average; beyond 80 with a chance under 1e-18.
 SKETCH_DIFFER = 80
 MEMBER_SLOTS = 1 << 22
-#: Near copies of one text need not be similar enough to each other; with 16 leaders, few stay alone.
+PAIRS_AT_ONCE = 2_000_000
+#: Near copies of one text need not be similar enough to each other, so there are several leaders.
 LEADERS, LEADER_TURNS = 8, 2
 
 
@@ -99,7 +103,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _short_lists(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(gram, doc_id, n) for each document's shortest lists, as many as a partner can't avoid.
+    """(gram, doc_id, n, pos) for each document's shortest lists, as many as a partner can't avoid.
 
     Lists of frequent shingles count as longest, others are ordered by hash. Repeated sets within a
     task appear once, as copies are linked by their key.
@@ -128,51 +132,64 @@ def _short_lists(docs: DataFrame, words: int, percent: int, frequent: np.ndarray
                     [
                         pa.array(np.concatenate(grams).view(np.int64)),
                         batch.column("doc_id").cast(pa.int64()).take(pa.array(np.repeat(owner, lengths))),
-                        pa.array(np.repeat(size, lengths).astype(np.int32)),
+                        pa.array(np.repeat(size, lengths)),
+                        pa.array(np.concatenate([np.arange(k) for k in lengths])),
                     ],
-                    ["gram", "doc_id", "n"],
+                    ["gram", "doc_id", "n", "pos"],
                 )
 
-    return docs.mapInArrow(apply, "gram long, doc_id long, n int")
+    return docs.mapInArrow(apply, "gram long, doc_id long, n long, pos long")
 
 
 def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """The lists that name documents of several groups, with each document's group."""
     grouped = lists.join(groups, lists.doc_id == groups.node, "left").select(
-        "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")
+        "gram", "doc_id", "n", "pos", F.coalesce("component", "doc_id").alias("group")
     )
     mixed = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     return grouped.join(mixed.select("gram"), "gram", "left_semi")
 
 
+def _may_link(n, pos, other_n, other_pos, percent: int, least=np.minimum):
+    """Whether two sets can overlap enough if the shingle at these positions is their first common one.
+
+    Pairs that share an earlier list are found there, so the answer may be wrong for them here.
+    """
+    return least(n - pos, other_n - other_pos) * (100 + percent) >= (n + other_n) * percent
+
+
 def _pairs_with_leaders(lists: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each document with the leaders of its lists: a few members of similar size, the first ones by
-    a hash that is the same in all lists, so that near copies share their leaders."""
+    """Each document with the leaders of its lists: the members with the fewest shingles before the
+    list's own, ties by a hash that is the same in all lists, so that near copies share their leaders."""
     size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    order = Window.partitionBy("gram", size_class).orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+    order = Window.partitionBy("gram", size_class).orderBy("pos", F.xxhash64("doc_id", F.lit(turn)), "doc_id")
     order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    member = F.struct("doc_id", "group")
+    member = F.struct("doc_id", "group", "n", "pos")
     leaders = F.array(*(F.nth_value(member, k + 1).over(order) for k in range(LEADERS)))
-    led = lists.select("doc_id", "group", leaders.alias("leaders")).distinct()
-    pairs = led.select("doc_id", "group", F.explode("leaders").alias("leader")).where("leader.group <> group")
-    return pairs.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+    fits = lambda x: (x.group != F.col("group")) & _may_link(F.col("n"), F.col("pos"), x.n, x.pos, percent, F.least)
+    led = lists.withColumn("leaders", leaders).select("doc_id", F.transform(F.filter("leaders", fits), lambda x: x.doc_id).alias("leaders"))
+    pairs = led.where(F.size("leaders") > 0).distinct().select("doc_id", F.explode("leaders").alias("leader"))
+    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
 def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of documents of different groups that share a list, sizes permitting."""
+    """Distinct pairs of documents of different groups that share a list, sizes and positions permitting."""
 
     def apply(batches):
-        def pairs(gram, doc, n, group):
+        def pairs(gram, doc, n, pos, group):
             last = np.searchsorted(gram, gram, "right")  # rows are sorted by list and group
             border = np.flatnonzero(np.append((gram[1:] != gram[:-1]) | (group[1:] != group[:-1]), True)) + 1
             other = border[np.searchsorted(border, np.arange(len(gram)), "right")]
             count = last - other
-            for first in range(0, len(gram), 2_000):  # bounded pieces of the pairs at a time
-                part = slice(first, first + 2_000)
+            so_far, first = np.cumsum(count), 0
+            while first < len(gram):  # at most PAIRS_AT_ONCE pairs, or those of one document
+                done = so_far[first - 1] if first else 0
+                part = slice(first, max(first + 1, int(np.searchsorted(so_far, done + PAIRS_AT_ONCE, "right"))))
+                first = part.stop
                 left = np.repeat(np.arange(len(gram))[part], count[part])
                 step = np.arange(len(left)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
                 right = other[left] + step
-                fit = np.minimum(n[left], n[right]) * 100 >= percent * np.maximum(n[left], n[right])
+                fit = _may_link(n[left], pos[left], n[right], pos[right], percent)
                 a, b = doc[left[fit]], doc[right[fit]]
                 found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
                 if len(found):
@@ -180,7 +197,7 @@ def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
 
         held = None
         for batch in batches:
-            rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("gram", "doc_id", "n", "group")]
+            rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("gram", "doc_id", "n", "pos", "group")]
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows)]
             cut = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0  # the last list may go on
@@ -190,7 +207,7 @@ def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
             yield from pairs(*held)
 
     lists = lists.repartition("gram").sortWithinPartitions("gram", "group")
-    return lists.select("gram", "doc_id", "n", "group").mapInArrow(apply, "a long, b long").distinct()
+    return lists.select("gram", "doc_id", "n", "pos", "group").mapInArrow(apply, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
@@ -269,7 +286,7 @@ def link_similar(
         .withColumn("before", F.lag("doc_id").over(in_list))
         .withColumn("after", F.lead("doc_id").over(in_list))
         .where("before is not null or after is not null")
-        .select("gram", "doc_id", "n")
+        .select("gram", "doc_id", "n", "pos")
         .write.parquet(folder)
     )
     lists = docs.sparkSession.read.parquet(folder)

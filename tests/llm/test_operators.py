@@ -86,6 +86,25 @@ def test_similar_texts_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_a_large_group_of_differing_copies_matches_brute_force(spark):
+    rng, base, texts = random.Random(5), [f"w{i}" for i in range(140)], []
+    for i in range(300):
+        words = list(base)
+        for _ in range(rng.randrange(9)):
+            words[rng.randrange(140)] = f"x{rng.randrange(60)}"
+        texts.append(" ".join(words))
+    found = jaccard_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    sets, links = [shingles(t) for t in texts], []
+    for a in range(300):
+        links += [(a, b) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = list(range(300))
+    for _ in range(300):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+    assert len(set(group)) > 10
+
+
 def test_largest_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = np.floor(draw.normal(size=(300, 8)) * draw.choice([1, 30], (300, 1)))
