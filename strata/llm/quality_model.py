@@ -1,97 +1,161 @@
 """Text quality by the perplexity of a language model trained on trusted text.
 
-The model gives the next character after the three before it, by interpolated modified Kneser-Ney
-smoothing. Characters fall into 40 classes (letters, capitals, digits, kinds of signs, other bytes),
-so the counts of all four-grams are at most 40**4: each task counts its share of the trusted text,
-the counts are summed by n-gram across the cluster, and the finished model is small enough to
-broadcast whatever the size of the corpus. A text fails if its perplexity lies above nearly all
-trusted texts of its language.
+The model gives each word after the one before it, by interpolated modified Kneser-Ney smoothing.
+All its counts are made by word pair across the cluster and grow with the trusted text.
+
+Scoring is one join. The logarithm of a text's probability is written as a sum over its words and
+word pairs, each with a value of its own: a pair's value says how much more likely the model finds
+its second word than it would by backing off. What the model doesn't know adds nothing. So texts
+send their words and pairs to the shards that hold the values, and the values are summed by text.
+Very frequent entries would be hot keys there; a fixed number of them is broadcast instead, next to
+a bit table of fixed size that keeps back most pairs that no shard knows.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.text import text_slices, with_text_columns
-
-CLASSES, ORDER = 40, 4
-
-_CLASS = np.full(256, 31, np.int32)  # other signs
-_CLASS[97:123] = np.arange(26)
-_CLASS[65:91] = 26
-_CLASS[32] = 27
-_CLASS[[9, 10, 13]] = 28
-_CLASS[48:58] = 29
-_CLASS[[ord(c) for c in ".,;:'\"?-()"]] = 30
-_CLASS[128:] = 32 + np.arange(128) % 8
-
-
-def _codes(data: np.ndarray, offsets: np.ndarray):
-    """The n-gram that ends at each byte with enough text before it, and its document."""
-    classes = _CLASS[data]
-    last = max(len(data) - ORDER + 1, 0)
-    code = np.zeros(last, np.int32)
-    for k in range(ORDER):
-        code = code * CLASSES + classes[k : k + last]
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    whole = doc[:last] == doc[ORDER - 1 :] if last else np.zeros(0, bool)
-    return code[whole], doc[:last][whole]
-
-
-def count_ngrams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """(gram, n): how often each n-gram of character classes occurs in all texts."""
+from strata.llm.text import LETTER, mix, runs, span_hashes, text_slices
+
+COMMON_ENTRIES = 1 << 19
+FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
+#: One trusted text in five sets the limits and doesn't train the model, as known texts score too well.
+LIMIT_FOLDS = 5
+
+_WORD = LETTER.copy()
+_WORD[48:58] = True
+_SIGN = ~_WORD
+_SIGN[[32, *range(9, 14)]] = False
+_BEGIN, _END = np.uint64(1), np.uint64(2)
+
+
+def _entries(data: np.ndarray, offsets: np.ndarray):
+    """Words (runs of letters and digits, or of signs) with marks for a text's begin and end: their
+    hashes, the text of each, and for all but the last of a text the hash of the pair it begins."""
+    spans = [runs(kind[data], offsets) for kind in (_WORD, _SIGN)]
+    starts, ends = (np.concatenate(x) for x in zip(*spans))
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    texts = np.arange(len(offsets) - 1)
+    cuts = np.searchsorted(starts, offsets)
+    doc = np.repeat(texts, np.diff(cuts) + 2)
+    words = np.empty(len(doc), np.uint64)
+    begin, end = cuts[:-1] + 2 * texts, cuts[1:] + 2 * texts + 1
+    inner = np.ones(len(doc), bool)
+    inner[begin] = inner[end] = False
+    words[inner] = span_hashes(data, starts, ends)
+    words[begin], words[end] = _BEGIN, _END
+    first = np.flatnonzero(words != _END)
+    pairs = mix(words[first] * np.uint64(0xD6E8FEB86659FD93) + words[first + 1])
+    return words.view(np.int64), doc, first, pairs.view(np.int64)
+
+
+def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
+    """(pair, first, second, n): how often each pair of adjacent words occurs in all texts, as hashes."""
 
     def apply(batches):
-        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
             for data, offsets in text_slices(batch.column("text")):
-                total += np.bincount(_codes(data, offsets)[0], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["gram", "n"])
+                words, _, first, pairs = _entries(data, offsets)
+                found, at, n = np.unique(pairs, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (found, words[first[at]], words[first[at] + 1], n)], ["pair", "first", "second", "n"]
+                )
 
-    counted = texts.select(F.col(text).alias("text")).mapInArrow(apply, "gram long, n long")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = texts.select(F.col(text).alias("text")).mapInArrow(apply, "pair long, first long, second long, n long")
+    return counted.groupBy("pair", "first", "second").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of each n-gram's last character after the others, from the counts of all n-grams.
+def _discount(counts: DataFrame, column: str) -> Column:
+    """What to take off counts of one, two and more, estimated from the counts of counts."""
+    found = counts.agg(*(F.count_if(F.col(column) == k) for k in (1, 2, 3, 4))).first()
+    n1, n2, n3, n4 = (max(n, 1) for n in found)
+    y = n1 / (n1 + 2 * n2)
+    one, two, more = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [1, 2, 3]).tolist()
+    return F.when(F.col(column) == 1, one).when(F.col(column) == 2, two).otherwise(more)
 
-    Lower orders count in how many contexts an n-gram occurs, not how often. Three discounts, for
-    counts of one, two and more, are estimated from the counts of counts.
+
+def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """The values (key, n, value) of all words and pairs, and the chance of an unknown word.
+
+    A word's own chance depends on how many different words it follows, not on how often it occurs.
     """
-    tables = [counts]
-    while len(tables[0]) > CLASSES:
-        tables.insert(0, (tables[0] > 0).reshape(CLASSES, -1).sum(0))
-    chance = np.full(CLASSES, 1 / CLASSES)
-    for order, table in enumerate(tables):
-        n1, n2, n3, n4 = (max(int((table == k).sum()), 1) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        rows = table.reshape(-1, CLASSES)
-        less = discounts[np.minimum(rows, 3)]
-        total = rows.sum(1, keepdims=True)
-        lower = chance.reshape(-1, CLASSES)
-        lower = np.tile(lower, (len(rows) // len(lower), 1))
-        seen = np.maximum(total, 1)
-        chance = np.where(total > 0, (rows - less) / seen + less.sum(1, keepdims=True) / seen * lower, lower).ravel()
-    return chance
-
-
-def perplexities(docs: DataFrame, chance: np.ndarray, text: str = "text") -> DataFrame:
-    """Append ``perplexity``; a null text or one of under four bytes has none (NaN)."""
-    surprise = docs.sparkSession.sparkContext.broadcast(-np.log(chance).astype(np.float32))
-
-    def compute(data, offsets):
-        code, doc = _codes(data, offsets)
-        n = np.bincount(doc, minlength=len(offsets) - 1)
-        total = np.bincount(doc, surprise.value[code], len(offsets) - 1)
-        return [np.exp(np.divide(total, n, out=np.full(len(n), np.nan), where=n > 0))]
-
-    return with_text_columns(docs, text, [T.StructField("perplexity", T.DoubleType())], compute)
+    words = pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("k"))
+    less = _discount(words, "k")
+    kinds, size, spare = words.agg(F.count("*"), F.sum("k"), F.sum(less)).first()
+    if not kinds:
+        return pairs.select(F.col("pair").alias("key"), "n", F.lit(0.0).alias("value")), 1.0
+    unknown = spare / size / (kinds + 1)
+    words = words.select("word", ((F.col("k") - less) / size + unknown).alias("chance"))
+
+    less = _discount(pairs, "n")
+    contexts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (F.sum(less) / F.sum("n")).alias("spare"))
+    full = pairs.join(contexts.withColumnRenamed("word", "first"), "first").join(words.withColumnRenamed("word", "second"), "second")
+    backed_off = F.col("spare") * F.col("chance")
+    of_pairs = full.select(F.col("pair").alias("key"), "n", F.log(((F.col("n") - less) / F.col("total") + backed_off) / backed_off).alias("value"))
+    own = F.coalesce(F.log(F.col("chance") / unknown), F.lit(0.0)) + F.coalesce(F.log("spare"), F.lit(0.0))
+    of_words = words.join(contexts, "word", "full").select(F.col("word").alias("key"), F.coalesce("total", F.lit(1)).alias("n"), own.alias("value"))
+    return of_pairs.unionByName(of_words), unknown
+
+
+def _split_common(model: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The most frequent entries, at most COMMON_ENTRIES, and all others."""
+    level = F.floor(F.log2("n") * 4)
+    least, total = None, 0
+    for row in model.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # at most 256 levels
+        total += row["count"]
+        if total > COMMON_ENTRIES:
+            break
+        least = row["level"]
+    common = F.lit(False) if least is None else level >= least
+    return model.where(common).select("key", "value").toArrow(), model.where(~common).select("key", "value")
+
+
+def perplexities(docs: DataFrame, model: DataFrame, unknown: float, text: str = "text") -> DataFrame:
+    """Replace ``text`` by ``perplexity``; a null text or one without words has none (null)."""
+    common, rare = _split_common(model)
+    order = np.argsort(common.column("key").to_numpy())
+    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    maps = rare.groupBy(F.floor(slot / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(slot % BITMAP_BITS).alias("bits"))
+    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for part, found in zip(*(c.to_pylist() for c in maps.toArrow().columns)):
+        bits[part] = np.frombuffer(found, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (common.column("key").to_numpy()[order], common.column("value").to_numpy()[order], bits.ravel())
+    )
+    kept = [f for f in docs.schema.fields if f.name != text]
+    fields = T.StructType([*kept, *T.StructType.fromDDL("n_words long, known double, rest array<long>")])
+
+    def apply(batches):
+        keys, values, bits = shared.value
+        for batch in batches:
+            first = 0
+            for data, offsets in text_slices(batch.column(text)):
+                words, doc, begins, pairs = _entries(data, offsets)
+                n = len(offsets) - 1
+                entry, owner = np.concatenate([words, pairs]), np.concatenate([doc, doc[begins]])
+                at = np.minimum(np.searchsorted(keys, entry), max(len(keys) - 1, 0))
+                known = keys[at] == entry if len(keys) else np.zeros(len(entry), bool)
+                total = np.bincount(owner[known], values[at[known]], n) if known.any() else np.zeros(n)
+                place = entry & (FILTER_BITS - 1)
+                ask = np.flatnonzero(~known & ((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+                ask = ask[np.argsort(owner[ask], kind="stable")]
+                cuts = np.searchsorted(owner[ask], np.arange(n + 1)).astype(np.int32)
+                rest = pa.ListArray.from_arrays(pa.array(cuts), pa.array(entry[ask]))
+                part = batch.slice(first, n)
+                columns = [*(part.column(f.name) for f in kept), pa.array(np.bincount(doc, minlength=n) - 2), pa.array(total), rest]
+                yield pa.RecordBatch.from_arrays(columns, fields.names)
+                first += n
+
+    asked = docs.mapInArrow(apply, fields).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = asked.select("row", F.explode("rest").alias("key")).join(rare, "key").groupBy("row").agg(F.sum("value").alias("more"))
+    chance = F.col("known") + F.coalesce("more", F.lit(0.0)) + (F.col("n_words") + 1) * float(np.log(unknown))
+    perplexity = F.when(F.col("n_words") > 0, F.exp(-chance / (F.col("n_words") + 1)))
+    return asked.join(found, "row", "left").select(*(f.name for f in kept), perplexity.alias("perplexity"))
 
 
 def judge_quality(
@@ -99,18 +163,18 @@ def judge_quality(
 ) -> DataFrame:
     """One row per document: key, language, perplexity, the language's threshold, and ``keep``.
 
-    ``trusted`` holds the keys of trusted documents; all of them train the model. A language's
-    threshold is the given quantile of its trusted texts' perplexity, or that of all trusted texts
-    where it has none. Null languages form a group of their own. Texts too short to score, and all
-    texts if nothing is trusted, are kept.
+    ``trusted`` holds the keys of trusted documents. Four fifths of them, by a hash of the key, train
+    the model. A language's threshold is the given quantile of the others' perplexity, or that of all
+    languages together where it has none. Null languages form a group of their own. Texts without
+    words, and all texts if no trusted text is left for thresholds, are kept.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(language), F.lit("")).alias("language"), F.col(text).alias("text"))
     trusted = trusted.select(F.col(key).alias("key")).where("key is not null").distinct()
-    counted = count_ngrams(rows.select("key", "text").join(trusted, "key", "left_semi")).toArrow()  # at most 40**4 rows
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    counts[counted.column("gram").to_numpy()] = counted.column("n").to_numpy()
-    scored = perplexities(rows, kneser_ney(counts)).select("key", "language", F.nanvl("perplexity", F.lit(None)).alias("perplexity")).checkpoint()
-    known = scored.join(trusted, "key", "left_semi")
+    for_limit = F.pmod(F.xxhash64("key"), F.lit(LIMIT_FOLDS)) == 0
+    pairs = count_pairs(rows.select("key", "text").join(trusted.where(~for_limit), "key", "left_semi")).checkpoint()
+    model, unknown = kneser_ney(pairs)
+    scored = perplexities(rows, model.checkpoint(), unknown).checkpoint()
+    known = scored.join(trusted.where(for_limit), "key", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     overall = known.agg(limit).first()["threshold"]
     judged = scored.join(known.groupBy("language").agg(limit), "language", "left")

@@ -7,6 +7,7 @@ import base64
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -203,8 +204,40 @@ def test_quality_separates_noise(spark, docs):
     judged = {r.doc_id: r for r in quality_model.judge_quality(everything, docs.where("doc_id < 80")).collect()}
     assert not any(judged[500 + i].keep for i in range(20)) and sum(judged[i].keep for i in range(80)) >= 78
     assert judged[100].keep and judged[100].perplexity is None
-    chance = quality_model.kneser_ney(np.bincount([5, 5, 7], minlength=40**4)).reshape(-1, 40)
-    assert np.allclose(chance.sum(1), 1) and (chance > 0).all()
+
+
+def test_perplexity_equals_the_smoothed_model_written_out(spark):
+    texts, asked = ["a b a b c", "a b d", "b a", "c"], ["a b c", "b z a", "A, b", "z"]
+    pairs = Counter(p for t in texts for w in [["<", *t.split(), ">"]] for p in zip(w, w[1:]))
+    after = Counter(second for _, second in pairs)
+
+    def discounts(counts):
+        n = [max(sum(c == k for c in counts.values()), 1) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.1), k + 1) for k in range(3)]
+
+    def less(counts, count):
+        return discounts(counts)[min(count, 3) - 1]
+
+    def chance(first, second):
+        spare = sum(less(after, k) for k in after.values()) / len(pairs) / (len(after) + 1)
+        own = spare + ((after[second] - less(after, after[second])) / len(pairs) if second in after else 0)
+        row = {p: n for p, n in pairs.items() if p[0] == first}
+        if not row:
+            return own
+        n = row.get((first, second), 0)
+        seen = (n - less(pairs, n)) / sum(row.values()) if n else 0
+        return seen + sum(less(pairs, k) for k in row.values()) / sum(row.values()) * own
+
+    assert sum(chance("a", w) for w in [*after, "unknown"]) == pytest.approx(1)
+    model, unknown = quality_model.kneser_ney(quality_model.count_pairs(spark.createDataFrame([(t,) for t in texts], "text string")))
+    rows = spark.createDataFrame([*enumerate(asked), (9, None)], "id long, text string")
+    found = {r.id: r.perplexity for r in quality_model.perplexities(rows, model, unknown).collect()}
+    assert found.pop(9) is None
+    for i, text in enumerate(asked):
+        words = ["<", *text.replace(",", " ,").split(), ">"]
+        expected = np.exp(-np.mean([np.log(chance(*p)) for p in zip(words, words[1:])]))
+        assert found[i] == pytest.approx(expected)
 
 
 def test_mixture_meets_its_targets(spark):
