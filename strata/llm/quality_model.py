@@ -23,8 +23,8 @@ from strata.llm.text import LETTER, mix, runs, span_hashes, text_slices
 
 COMMON_ENTRIES = 1 << 19
 FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
-#: One trusted text in five sets the limits and doesn't train the model, as known texts score too well.
-LIMIT_FOLDS = 5
+#: One trusted text in three sets the limits and doesn't train the model, as known texts score too well.
+LIMIT_FOLDS = 3
 
 _WORD = LETTER.copy()
 _WORD[48:58] = True
@@ -159,11 +159,11 @@ def perplexities(docs: DataFrame, model: DataFrame, unknown: float, text: str =
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", quantile: float = 0.99
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", quantile: float = 0.998
 ) -> DataFrame:
     """One row per document: key, language, perplexity, the language's threshold, and ``keep``.
 
-    ``trusted`` holds the keys of trusted documents. Four fifths of them, by a hash of the key, train
+    ``trusted`` holds the keys of trusted documents. Two thirds of them, by a hash of the key, train
     the model. A language's threshold is the given quantile of the others' perplexity, or that of all
     languages together where it has none. Null languages form a group of their own. Texts without
     words, and all texts if no trusted text is left for thresholds, are kept.
