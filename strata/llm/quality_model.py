@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.text import LETTER, mix, runs, span_hashes, text_slices
+from strata.llm.text import LETTER, runs, span_hashes, text_slices
+from strata.session import scratch_root
 
 COMMON_ENTRIES = 1 << 19
 FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
@@ -50,24 +51,25 @@ def _entries(data: np.ndarray, offsets: np.ndarray):
     words[inner] = span_hashes(data, starts, ends)
     words[begin], words[end] = _BEGIN, _END
     first = np.flatnonzero(words != _END)
-    pairs = mix(words[first] * np.uint64(0xD6E8FEB86659FD93) + words[first + 1])
+    second = words[first + 1]
+    pairs = words[first] ^ (second << np.uint64(23) | second >> np.uint64(41))
     return words.view(np.int64), doc, first, pairs.view(np.int64)
 
 
 def count_pairs(texts: DataFrame, text: str = "text") -> DataFrame:
-    """(pair, first, second, n): how often each pair of adjacent words occurs in all texts, as hashes."""
+    """(first, second, n): how often each pair of adjacent words occurs in all texts, as hashes."""
 
     def apply(batches):
         for batch in batches:
             for data, offsets in text_slices(batch.column("text")):
                 words, _, first, pairs = _entries(data, offsets)
-                found, at, n = np.unique(pairs, return_index=True, return_counts=True)
+                _, at, n = np.unique(pairs, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (found, words[first[at]], words[first[at] + 1], n)], ["pair", "first", "second", "n"]
+                    [pa.array(x) for x in (words[first[at]], words[first[at] + 1], n)], ["first", "second", "n"]
                 )
 
-    counted = texts.select(F.col(text).alias("text")).mapInArrow(apply, "pair long, first long, second long, n long")
-    return counted.groupBy("pair", "first", "second").agg(F.sum("n").alias("n"))
+    counted = texts.select(F.col(text).alias("text")).mapInArrow(apply, "first long, second long, n long")
+    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame, column: str) -> Column:
@@ -83,20 +85,23 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float]:
     """The values (key, n, value) of all words and pairs, and the chance of an unknown word.
 
     A word's own chance depends on how many different words it follows, not on how often it occurs.
+    Pairs that occur once are most of all pairs and say little. They count in every total, but their
+    whole count is discounted, so that they need no value.
     """
+    key = F.col("first").bitwiseXOR(F.shiftleft("second", 23).bitwiseOR(F.shiftrightunsigned("second", 41))).alias("key")
     words = pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("k"))
     less = _discount(words, "k")
     kinds, size, spare = words.agg(F.count("*"), F.sum("k"), F.sum(less)).first()
     if not kinds:
-        return pairs.select(F.col("pair").alias("key"), "n", F.lit(0.0).alias("value")), 1.0
+        return pairs.select(key, "n", F.lit(0.0).alias("value")), 1.0
     unknown = spare / size / (kinds + 1)
     words = words.select("word", ((F.col("k") - less) / size + unknown).alias("chance"))
 
-    less = _discount(pairs, "n")
+    less = F.when(F.col("n") == 1, 1.0).otherwise(_discount(pairs, "n"))
     contexts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (F.sum(less) / F.sum("n")).alias("spare"))
-    full = pairs.join(contexts.withColumnRenamed("word", "first"), "first").join(words.withColumnRenamed("word", "second"), "second")
+    full = pairs.where("n > 1").join(contexts.withColumnRenamed("word", "first"), "first").join(words.withColumnRenamed("word", "second"), "second")
     backed_off = F.col("spare") * F.col("chance")
-    of_pairs = full.select(F.col("pair").alias("key"), "n", F.log(((F.col("n") - less) / F.col("total") + backed_off) / backed_off).alias("value"))
+    of_pairs = full.select(key, "n", F.log(((F.col("n") - less) / F.col("total") + backed_off) / backed_off).alias("value"))
     own = F.coalesce(F.log(F.col("chance") / unknown), F.lit(0.0)) + F.coalesce(F.log("spare"), F.lit(0.0))
     of_words = words.join(contexts, "word", "full").select(F.col("word").alias("key"), F.coalesce("total", F.lit(1)).alias("n"), own.alias("value"))
     return of_pairs.unionByName(of_words), unknown
@@ -171,9 +176,13 @@ def judge_quality(
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(language), F.lit("")).alias("language"), F.col(text).alias("text"))
     trusted = trusted.select(F.col(key).alias("key")).where("key is not null").distinct()
     for_limit = F.pmod(F.xxhash64("key"), F.lit(LIMIT_FOLDS)) == 0
-    pairs = count_pairs(rows.select("key", "text").join(trusted.where(~for_limit), "key", "left_semi")).checkpoint()
-    model, unknown = kneser_ney(pairs)
-    scored = perplexities(rows, model.checkpoint(), unknown).checkpoint()
+    spark, folder = docs.sparkSession, scratch_root(docs.sparkSession, "words")  # Parquet is smaller than a checkpoint
+    count_pairs(rows.select("key", "text").join(trusted.where(~for_limit), "key", "left_semi")).write.parquet(f"{folder}/pairs")
+    model, unknown = kneser_ney(spark.read.parquet(f"{folder}/pairs"))
+    model.write.parquet(f"{folder}/model")
+    scored = perplexities(rows, spark.read.parquet(f"{folder}/model"), unknown).checkpoint()
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     known = scored.join(trusted.where(for_limit), "key", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     overall = known.agg(limit).first()["threshold"]
