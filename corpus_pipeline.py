@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import byte_pairs, jaccard_join, language_id, source_mixing, toxicity
-from strata.llm.jobs import MIXTURE, tokenizer_file
+from strata.llm.jobs import MIXTURE, MIXTURE_BUDGET, tokenizer_file
 from strata.session import checkpoint_dir, scratch_root
 
 LEAST_LANGUAGE_SCORE = 0.35
@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that large sources, languages and topics weigh less."""
     checkpoint_dir(spark)
     marked = docs.withColumn("topic", source_mixing.topic_of())
-    return source_mixing.mix_sources(marked, MIXTURE, source_mixing.count_words()).select(docs.columns)
+    return source_mixing.mix_sources(marked, MIXTURE, source_mixing.count_words(), budget=MIXTURE_BUDGET).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from strata.session import checkpoint_dir, scratch_root
 
 #: Powers that flatten the shares of the largest sources, languages and topics.
 MIXTURE = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+#: Tokens wanted from the mixture, as a multiple of the corpus's: what is short of its share is kept whole.
+MIXTURE_BUDGET = 1.0
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
 
@@ -53,7 +55,7 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents of a corpus with flattened shares of sources, languages and topics."""
     docs = _table(spark, source_dir, "documents")
     docs = docs.select("doc_id", "source", "lang", source_mixing.topic_of().alias("topic"), source_mixing.count_words().alias("n_words"))
-    return source_mixing.mix_sources(docs, MIXTURE, F.col("n_words"))
+    return source_mixing.mix_sources(docs, MIXTURE, F.col("n_words"), budget=MIXTURE_BUDGET)
 
 
 def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

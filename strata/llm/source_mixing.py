@@ -66,11 +66,20 @@ def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]], toleran
     return weighted.drop(*(f"goal_{c}" for c in targets))
 
 
-def mix_sources(docs: DataFrame, targets: dict[str, float | dict[str, float]], tokens: Column, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame,
+    targets: dict[str, float | dict[str, float]],
+    tokens: Column,
+    key: str = "doc_id",
+    seed: int = 0,
+    budget: float | None = None,
+) -> DataFrame:
     """Documents drawn so that their tokens meet the targets, with their ``probability``.
 
-    It is the largest such sample without repeated documents: the combination that is shortest of
-    its target is kept whole. Null values count as a value of their own (an empty string in a table
+    ``budget`` is the number of tokens wanted, as a multiple of those given. Each combination gets its
+    target share of them; one that has fewer is kept whole and misses only its own target. Without a
+    budget it is the largest sample that meets all targets, so the combination that is shortest of its
+    target decides how much of the others is kept. No document is repeated. Null values count as a value of their own (an empty string in a table
     of shares), documents without a token are never drawn, and rows with equal keys share their fate.
     """
     given = docs.columns
@@ -80,8 +89,9 @@ def mix_sources(docs: DataFrame, targets: dict[str, float | dict[str, float]], t
     cells = marked.groupBy(*names).agg(F.sum("_mix_tokens").alias("tokens"))
     cells = rake(cells, {n: targets[c] for n, c in names.items()})
     rate = F.col("weight") / F.col("tokens")
-    highest, count = cells.agg(F.max(rate), F.count("*")).first()
-    cells = cells.select(*names, (rate / F.lit(highest or 1.0)).alias("_mix_probability"))
+    highest, given_tokens, weights, count = cells.agg(F.max(rate), F.sum("tokens"), F.sum("weight"), F.count("*")).first()
+    scale = 1 / (highest or 1.0) if budget is None else budget * (given_tokens or 0) / (weights or 1.0)
+    cells = cells.select(*names, F.least(rate * F.lit(float(scale)), F.lit(1.0)).alias("_mix_probability"))
     if count <= BROADCAST_ROWS:
         cells = F.broadcast(cells)
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from strata.llm import (
     byte_pairs,
     inner_product_search,
@@ -250,6 +251,13 @@ def test_mixture_meets_its_targets(spark):
     assert source_mixing.mix_sources(docs.limit(0), {"source": 0.5}, F.col("n")).count() == 0
 
 
+def test_a_short_source_does_not_shrink_the_mixture(spark):
+    rows = [(i, "a" if i % 4 else "b", "en", sentence(ENGLISH, 50, i)) for i in range(4000)] + [(9000, "new", "en", sentence(ENGLISH, 50, 0))]
+    drawn = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"), "").toPandas()
+    kept = drawn.source.value_counts()
+    assert kept["new"] == 1 and kept["b"] == 1000 and 0.8 * 3000 < kept["a"] < 0.97 * 3000
+
+
 def test_shards_are_even_and_stable(spark, docs):
     names = [f"n{i}" for i in range(10)]
     before, after = sharding.fill_slots(names, 10_007), sharding.fill_slots(names[:-1], 10_007)
