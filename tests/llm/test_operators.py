@@ -218,8 +218,6 @@ def test_perplexity_equals_the_smoothed_model_written_out(spark):
         return [min(max(k + 1 - (k + 2) * y * n[k + 1] / n[k], 0.1), k + 1) for k in range(3)]
 
     def less(counts, count):
-        if counts is pairs and count == 1:
-            return 1
         return discounts(counts)[min(count, 3) - 1]
 
     def chance(first, second):
