@@ -21,6 +21,7 @@ from strata.llm.text import LETTER, LOWER, runs, text_slices, with_text_columns
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 PASSAGE = 400  # words; a longer text is labelled passage by passage
+BELIEFS_AT_ONCE = 4_000_000  # words times languages; training adds up its gradient in parts of this size
 
 
 @dataclass
@@ -99,14 +100,16 @@ def train(
     texts_per_language: int = 400,
     longest_text: int = 20_000,
     max_languages: int = 200,
-    spans_used: int = 6_000,
+    spans_per_language: int = 1_500,
     epochs: int = 40,
 ) -> LanguageModel:
     """Learn the model from a bounded sample of labelled texts.
 
     The sample holds at most ``texts_per_language`` texts of up to ``longest_text`` characters for
-    each of the ``max_languages`` most frequent labels, chosen by a hash of the text. Short spans of different languages are
-    strung together, so that the transitions learn how a switch looks. Without any labelled text
+    each of the ``max_languages`` most frequent labels, chosen by a hash of the text. Of these texts,
+    ``spans_per_language`` random spans of 12 words train each language, or all spans of one that has
+    fewer. Spans of different languages are strung together, so that the transitions learn how a
+    switch looks. Without any labelled text
     the model knows no language and every prediction is undetermined.
     """
     usable = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).where(
@@ -139,39 +142,47 @@ def train(
 
     # Spans of 12 words in random order: neighbours often differ in language, as in mixed texts.
     span, draw = 12, np.random.default_rng(7)
-    n = len(labels) // span
-    if n == 0:
+    n = -(-len(labels) // span)
+    if len(labels) < span:
         return LanguageModel(languages, np.zeros((BUCKETS, k)), np.zeros((k, k)))
-    spans = draw.permutation(n)[:spans_used]
-    order = (spans[:, None] * span + np.arange(span)).ravel()
+    begins = np.minimum(draw.permutation(n) * span, len(labels) - span)
+    inside, used = labels[begins[:, None] + np.arange(span)], np.zeros(n, bool)
+    for j in range(k):
+        used[np.flatnonzero((inside == j).any(1))[:spans_per_language]] = True
+    order = (begins[used][:, None] + np.arange(span)).ravel()
     ends = np.append(first[1:], len(grams))
     sizes = (ends - first)[order]
     word_of_gram = np.repeat(np.arange(len(order)), sizes)
     gram = grams[np.repeat(first[order], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)]
-    words, truth = [np.concatenate(w)[order] for w in words], np.eye(k)[labels[order]]
+    words, labels = [np.concatenate(w)[order] for w in words], labels[order]
     new_first = np.cumsum(sizes) - sizes
     length = np.full(max(1, len(order) // (4 * span)), 4 * span)
     length[-1] = len(order) - length[:-1].sum()
     begin = np.cumsum(length) - length
-    pairs = np.ones(len(order), bool)
-    pairs[begin] = False
-    pairs = np.flatnonzero(pairs)
+    step = max(1, BELIEFS_AT_ONCE // (4 * span * k))
+    parts = [slice(i, i + step) for i in range(0, len(length), step)]
+    gram_ends = np.append(new_first, len(gram))
+
+    def gradient(part):
+        """What a part of the sequences adds to the slopes of the weights and of the transitions."""
+        a, b = begin[part][0], begin[part][-1] + length[part][-1]
+        some, its_words = gram[gram_ends[a] : gram_ends[b]], [w[a:b] for w in words]
+        owner = word_of_gram[gram_ends[a] : gram_ends[b]] - a
+        beliefs = forward_backward(_emissions(weights, some, its_words, new_first[a:b] - new_first[a]), begin[part] - a, length[part], move)
+        truth = np.eye(k)[labels[a:b]]
+        wrong = (truth - beliefs) / len(order)
+        slope = [np.bincount(some, wrong[owner, j], BUCKETS) + sum(np.bincount(w, wrong[:, j], BUCKETS) for w in its_words) for j in range(k)]
+        pairs = np.delete(np.arange(b - a), begin[part] - a)
+        return np.stack(slope, 1), truth[pairs - 1].T @ truth[pairs] - beliefs[pairs - 1].T @ beliefs[pairs]
 
     weights, move = np.zeros((BUCKETS, k)), np.zeros((k, k))
     power, move_power = np.full((BUCKETS, k), 1e-6), np.full((k, k), 1e-6)
     for _ in range(epochs):
-        emissions = _emissions(weights, gram, words, new_first)
-        beliefs = forward_backward(emissions, begin, length, move)
-        wrong = (truth - beliefs) / len(order)
-        slope = np.stack(
-            [
-                np.bincount(gram, wrong[word_of_gram, j], BUCKETS)
-                + sum(np.bincount(word, wrong[:, j], BUCKETS) for word in words)
-                for j in range(k)
-            ],
-            1,
-        ) - 1e-7 * weights
-        moved = (truth[pairs - 1].T @ truth[pairs] - beliefs[pairs - 1].T @ beliefs[pairs]) / len(order) - 1e-3 * move
+        slope, moved = -1e-7 * weights, -1e-3 * move
+        for part in parts:
+            of_weights, of_moves = gradient(part)
+            slope += of_weights
+            moved += of_moves / len(order)
         power, move_power = power + slope**2, move_power + moved**2
         weights += 0.3 * slope / np.sqrt(power)
         move += 0.1 * moved / np.sqrt(move_power)

@@ -149,6 +149,19 @@ def test_languages(spark, docs):
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_large_ones(spark):
+    rare = {
+        "fi": "ja ei se on hän oli mutta kuin niin myös vain talo vesi".split(),
+        "tr": "bir ve bu için çok gibi daha sonra kadar değil ama su ev".split(),
+        "hu": "az egy hogy nem és csak meg volt már mint még ház víz".split(),
+    }
+    rows = [(sentence(words, 1200, i), name) for i in range(200) for words, name in ((ENGLISH, "en"), (GERMAN, "de"))]
+    rows += [(" ".join(words * 2), name) for name, words in rare.items()]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    asked = spark.createDataFrame([(sentence(words, 20, i), name) for name, words in rare.items() for i in range(9)], "text string, lang string")
+    assert all(r.lang_pred == r.lang for r in language_id.identify(asked, model).collect())
+
+
 def test_forward_backward_matches_enumeration():
     draw = np.random.default_rng(4)
     scores, move = draw.normal(size=(4, 2)), draw.normal(size=(2, 2))
