@@ -13,14 +13,21 @@ from strata.llm import byte_pairs, jaccard_join, language_id, source_mixing, tox
 from strata.llm.jobs import MIXTURE, MIXTURE_BUDGET, tokenizer_file
 from strata.session import checkpoint_dir, scratch_root
 
-LEAST_LANGUAGE_SCORE = 0.35
+#: Nearly all texts in a learned language are above it, and most in other languages below.
+LEAST_KNOWN_SHARE = 0.5
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language explains."""
+    """Drop documents without letters and those whose words no learned language explains.
+
+    If no document names its language, none can be learned, and all with letters are kept.
+    """
     checkpoint_dir(spark)
-    found = language_id.identify(docs.withColumn("_text", F.col("text")), language_id.train(docs), "_text")
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.known_share(language_id.identify(docs.select("*", F.col("text").alias("_text")), model, "_text"), model, "_text")
+    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("known_share") >= LEAST_KNOWN_SHARE)).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,18 +9,20 @@ probability, so a quotation in another language does not decide.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.text import LETTER, LOWER, runs, text_slices, with_text_columns
+from strata.llm.text import LETTER, LOWER, runs, span_hashes, text_slices, with_text_columns
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 PASSAGE = 400  # words; a longer text is labelled passage by passage
+PIECE = 6  # bytes
+BENEFIT = 10  # pieces counted as known in every text, so that a few rare words don't decide
 BELIEFS_AT_ONCE = 4_000_000  # words times languages; training adds up its gradient in parts of this size
 
 
@@ -29,6 +31,7 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # (BUCKETS, languages)
     transitions: np.ndarray  # log weights (languages, languages)
+    pieces: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # sorted, of the sampled texts
 
 
 def _features(data: np.ndarray, offsets: np.ndarray):
@@ -52,6 +55,17 @@ def _features(data: np.ndarray, offsets: np.ndarray):
     return mixed >> 16, words, first, starts
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray):
+    """Hashes of all PIECE bytes in a row inside words, and of shorter words; and where each starts.
+
+    Unlike whole words, they also recur in compounds and in scripts without spaces.
+    """
+    starts, ends = runs(LETTER[data], offsets)
+    count = np.maximum(ends - starts - PIECE + 1, 1)
+    at = np.repeat(starts - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return span_hashes(LOWER[data], at, np.minimum(at + PIECE, np.repeat(ends, count))).view(np.int64), at
+
+
 def _emissions(weights, grams, words, first):
     """Sum of the weights of each word's features, a column per language."""
     sums = np.empty((len(first), weights.shape[1]), np.float32)
@@ -131,9 +145,11 @@ def train(
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
     label_of_text = np.searchsorted(languages, names)
     grams, words, first, labels, base, seen = [], [[], [], []], [], [], 0, 0
+    pieces = np.zeros(0, np.int64)
     for data, offsets in text_slices(rows.column("text").combine_chunks()):
         g, w, f, starts = _features(data, offsets)
         grams.append(g), first.append(f + base)
+        pieces = np.union1d(pieces, _pieces(data, offsets)[0])
         for whole, part in zip(words, w):
             whole.append(part)
         labels.append(label_of_text[seen + np.searchsorted(offsets, starts, "right") - 1])
@@ -144,7 +160,7 @@ def train(
     span, draw = 12, np.random.default_rng(7)
     n = -(-len(labels) // span)
     if len(labels) < span:
-        return LanguageModel(languages, np.zeros((BUCKETS, k)), np.zeros((k, k)))
+        return LanguageModel(languages, np.zeros((BUCKETS, k)), np.zeros((k, k)), pieces)
     begins = np.minimum(draw.permutation(n) * span, len(labels) - span)
     inside, used = labels[begins[:, None] + np.arange(span)], np.zeros(n, bool)
     for j in range(k):
@@ -186,7 +202,7 @@ def train(
         power, move_power = power + slope**2, move_power + moved**2
         weights += 0.3 * slope / np.sqrt(power)
         move += 0.1 * moved / np.sqrt(move_power)
-    return LanguageModel(languages, weights.astype(np.float32), move)
+    return LanguageModel(languages, weights.astype(np.float32), move, pieces)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -229,3 +245,21 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     return with_text_columns(docs, text, fields, compute)
+
+
+def known_share(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Append ``known_share``: how much of a text's words occurs in the texts the model learned from.
+
+    Unlike the score of the best language, it is also low for a text in none of the learned
+    languages. It is 1 for a text without letters, and near 1 for one of very few words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model.pieces)
+
+    def compute(data, offsets):
+        known, n = shared.value, len(offsets) - 1
+        pieces, at = _pieces(data, offsets)
+        doc = np.searchsorted(offsets, at, "right") - 1
+        found = known[np.minimum(np.searchsorted(known, pieces), len(known) - 1)] == pieces if len(known) else np.zeros(len(pieces), bool)
+        return [(np.bincount(doc[found], minlength=n) + BENEFIT) / (np.bincount(doc, minlength=n) + BENEFIT)]
+
+    return with_text_columns(docs, text, [T.StructField("known_share", T.DoubleType())], compute)

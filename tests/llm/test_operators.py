@@ -162,6 +162,14 @@ def test_rare_languages_are_learned_beside_large_ones(spark):
     assert all(r.lang_pred == r.lang for r in language_id.identify(asked, model).collect())
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    rows = [(i, sentence(GERMAN if i % 4 == 0 else ENGLISH, 60, i), None if i % 4 == 0 else "en") for i in range(80)] + [(100, "1 2 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()} == {i for i in range(80) if i % 4}
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_language(spark, unnamed, "").collect()} == set(range(80))
+
+
 def test_forward_backward_matches_enumeration():
     draw = np.random.default_rng(4)
     scores, move = draw.normal(size=(4, 2)), draw.normal(size=(2, 2))
