@@ -38,10 +38,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by similar texts."""
+    """Keep the document with the smallest id of each group linked by similar texts, and one row per id.
+
+    Rows without an id get one from their content for the comparison, larger than usual ids.
+    """
     checkpoint_dir(spark)
-    others = jaccard_join.link_similar(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    own = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), own))
+    others = jaccard_join.link_similar(named, "_id").where("component_id <> doc_id").select(F.col("doc_id").alias("_id")).distinct()
+    return named.join(others, "_id", "left_anti").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

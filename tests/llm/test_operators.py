@@ -88,6 +88,13 @@ def test_similar_texts_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_of_repeated_documents_is_kept(spark):
+    texts = [sentence(ENGLISH, 40, i) for i in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (3, texts[3])]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[2]), (1, texts[0]), (2, texts[1]), (3, texts[3])]
+
+
 def test_a_large_group_of_differing_copies_matches_brute_force(spark):
     rng, base, texts = random.Random(5), [f"w{i}" for i in range(140)], []
     for i in range(300):
