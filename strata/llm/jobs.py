@@ -15,10 +15,12 @@ from strata.llm import (
     projected_neighbours,
     quality_model,
     sharding,
+    simhash_join,
     source_mixing,
     token_store,
     toxicity,
 )
+from strata.llm.vector_codes import compress_vectors
 from strata.session import checkpoint_dir, scratch_root
 
 #: Powers that flatten the shares of the largest sources, languages and topics.
@@ -112,3 +114,19 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     path = scratch_root(spark, "tokens")
     token_store.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"))
     return token_store.read_tokens(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group that it belongs to by close fingerprints."""
+    return simhash_join.link_by_fingerprint(_table(spark, source_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, its error and that of all vectors with the same label."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compress_vectors(vectors)
+    values = ",".join(map(str, codebooks.ravel().tolist()))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(values).cast("binary"), 256).alias("codebooks_sha256")
+    )
