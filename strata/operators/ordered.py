@@ -38,20 +38,20 @@ def _asc(c: str | Column) -> Column:
 TIE = "_tie"
 
 
-def _slices(df: DataFrame, order: Sequence[Column], partitions: int | None) -> tuple[DataFrame, list[Column]]:
-    """Range-partition on ``order`` plus a random last key, and tag each row with its slice.
-
-    Rows equal on ``order`` are interchangeable for every scan here, so the random key changes
-    no result; it lets the range partitioner split a huge run of equal keys (for example many
-    copies of one row) over several slices instead of one. The rows are stored with that key before
-    they are dealt out: a task that runs again then reads the same keys, however its input was
-    ordered, and can't put a row on the other side of a border. Returns the rows and the full order
-    (with the random key) that windows inside a slice must use.
+def _slices(df: DataFrame, order: Sequence[Column], partitions: int | None, tie: Column | None = None) -> tuple[DataFrame, list[Column]]:
+    """Range-partition on ``order`` plus a last key, and tag each row with its slice.
+
+    Rows equal on ``order`` are interchangeable for every scan here. By default the last key is random: it
+    changes no result, but lets the range partitioner split a huge run of equal rows (many copies of one
+    record) over several slices. Such rows are stored before they are dealt out, so that a task that
+    runs again reads the same keys and can't put a row on the other side of a border. Scans whose order
+    is already unique, or whose ties differ in other columns, pass a ``tie`` that the row itself gives, and
+    nothing is stored. Returns the rows and the full order that windows inside a slice must use.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     full = list(order) + [F.col(TIE).asc()]
-    ranged = _materialize(df.withColumn(TIE, F.rand(7))).repartitionByRange(n, *full).withColumn(PART, F.spark_partition_id())
-    return ranged, full
+    tied = _materialize(df.withColumn(TIE, F.rand(7))) if tie is None else df.withColumn(TIE, tie)
+    return tied.repartitionByRange(n, *full).withColumn(PART, F.spark_partition_id()), full
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -96,10 +96,11 @@ def with_next(
     """For each row, the ``value`` of the next row of the same ``key`` in ``order`` (NULL for a
     key's last row), and optionally a dense row number over the whole order.
 
-    ``order`` is the order within a key; rows are globally ordered by ``key`` then ``order``.
+    ``order`` is the order within a key and must be total; rows are globally ordered by ``key`` then
+    ``order``.
     """
     full = ([F.col(key).asc_nulls_first()] if key else []) + [_asc(c) for c in order]
-    sliced, full = _slices(df, full, partitions)
+    sliced, full = _slices(df, full, partitions, F.lit(0))
     w = _slice_window(full)
     local = sliced.withColumn(POS, F.row_number().over(w))
     if value is not None:
@@ -225,11 +226,13 @@ def as_of_join(
     version_order: str,
     version_cols: Sequence[str],
     partitions: int | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Attach to each event the version of its ``key`` valid on ``event_date``.
 
     A version is valid on ``d`` when ``valid_from <= d < valid_to`` (a NULL ``valid_to`` is
-    open). Events without a valid version are dropped (inner-join semantics). Versions of one key
+    open). Events without a valid version are dropped, or with ``keep_unmatched`` get NULL version
+    columns; so do events without a key or date. Versions of one key
     must not overlap, as in a type 2 dimension; on equal ``valid_from`` the one later in
     ``version_order`` wins, which is the one whose interval is not empty.
 
@@ -248,7 +251,8 @@ def as_of_join(
     merged = ev.unionByName(vs, allowMissingColumns=True)
 
     full = [F.col(c).asc_nulls_first() for c in ("_k", "_d", "_kind", "_vo")]
-    sliced, full = _slices(merged, full, partitions)
+    # Events of one key and day may be many; they are told apart by their other columns.
+    sliced, full = _slices(merged, full, partitions, F.xxhash64(*events.columns))
     w = _slice_window(full)
     local = sliced.select(
         "*",
@@ -269,11 +273,14 @@ def as_of_join(
     out = out.withColumn("_r", F.coalesce(F.col("_c"), F.col("_carry")))
     keep = (
         F.col("_r").isNotNull()
-        & F.col("_r.k").eqNullSafe(F.col("_k"))
+        & (F.col("_r.k") == F.col("_k"))
         & (F.col("_d") >= F.col(f"_r.{valid_from}"))
         & (F.col(f"_r.{valid_to}").isNull() | (F.col("_d") < F.col(f"_r.{valid_to}")))
     )
-    out = out.filter(keep).withColumns({c: F.col(f"_r.{c}") for c in version_cols})
+    if keep_unmatched:
+        out = out.withColumns({c: F.when(F.coalesce(keep, F.lit(False)), F.col(f"_r.{c}")) for c in version_cols})
+    else:
+        out = out.filter(keep).withColumns({c: F.col(f"_r.{c}") for c in version_cols})
     return out.drop("_k", "_d", "_kind", "_vo", "_v", "_c", POS, PART, TIE, "_carry", "_r")
 
 
@@ -295,7 +302,7 @@ def rank_select(
     """
     full = [F.col(group).asc_nulls_first(), F.col(value).asc_nulls_first()]
     # A slice may hold the end of one group and the start of the next: count per group.
-    sliced, full = _slices(counts.select(group, value, count), full, partitions)
+    sliced, full = _slices(counts.select(group, value, count), full, partitions, F.lit(0))
     w = Window.partitionBy(PART, group).orderBy(*full[1:])
     local = sliced.withColumn("_cum", F.sum(count).over(w.rowsBetween(*_RUN)))
     local = _materialize(local)

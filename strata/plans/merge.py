@@ -12,6 +12,12 @@ A batch holds the full new address of some persons with the day it takes effect.
 4. publish the new dimension with one atomic commit (all or nothing).
 
 Successors come from this batch's changed rows only, so replaying a batch changes nothing.
+
+The dimension's open and closed versions are stored apart. A batch meets the open versions in one
+join, which at once writes those it leaves alone; everything after that is as large as the batch, and
+closed versions are never read or written again. The dimension's own commits remember the highest key
+and which batches were handled, so each takes effect once however often a run stops and restarts.
+Rows that make a batch fail go to a quarantine table, with their reason.
 """
 
 from __future__ import annotations
@@ -21,7 +27,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import any_differs
 from strata.operators.ordered import dense_keys
-from strata.plans.history import ADDRESS, DIM_COLUMNS, PERSON
+from strata.plans.history import ADDRESS, PERSON
+from strata.session import checkpoint_dir
 from strata.sources.catalog import TableStore
 
 CHANGE_COLUMNS = [PERSON, *ADDRESS, "change_date"]
@@ -30,10 +37,19 @@ CHANGE_SCHEMA = (
     "customer_state string, change_date date"
 )
 BATCH_SCHEMA = "batch_id bigint, " + CHANGE_SCHEMA
+OPEN, CLOSED = "open", "closed"
+REJECTS = "rejected_changes"
 
 
 class BatchRejected(ValueError):
-    """A change batch failed validation; the dimension was left unchanged."""
+    """A change batch failed validation; the dimension was left unchanged.
+
+    ``rows`` holds the batch's offending rows with their ``reject_reason``.
+    """
+
+    def __init__(self, message: str, rows: DataFrame):
+        super().__init__(message)
+        self.rows = rows
 
 
 def batch_rows(changes: DataFrame, batch_id: int) -> DataFrame:
@@ -53,13 +69,12 @@ def classify_changes(dim: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("valid_from").alias("current_from"),
         *[F.col(c).alias(f"current_{c}") for c in ADDRESS],
     )
-    joined = batch.join(current, PERSON, "left")
+    return _with_action(batch.join(current, PERSON, "left"))
+
+
+def _with_action(joined: DataFrame) -> DataFrame:
     differs = any_differs([F.col(c) for c in ADDRESS], [F.col(f"current_{c}") for c in ADDRESS])
-    action = (
-        F.when(F.col("current_key").isNull(), F.lit("new"))
-        .when(differs, F.lit("changed"))
-        .otherwise(F.lit("unchanged"))
-    )
+    action = F.when(F.col("current_key").isNull(), F.lit("new")).when(differs, F.lit("changed")).otherwise(F.lit("unchanged"))
     return joined.withColumn("action", action)
 
 
@@ -97,10 +112,23 @@ def validate(classified: DataFrame, stats: dict | None = None) -> dict:
     if stats["back_dated"]:
         reasons.append(f"{stats['back_dated']} changes dated before the current version began")
     if reasons:
-        raise BatchRejected("batch rejected: " + "; ".join(reasons))
+        raise BatchRejected("batch rejected: " + "; ".join(reasons), offending_rows(classified))
     return stats
 
 
+def offending_rows(classified: DataFrame) -> DataFrame:
+    """The batch rows that ``validate`` objects to, each with the first ``reject_reason`` that applies."""
+    repeated = classified.groupBy(PERSON).count().where("count > 1").select(PERSON, F.lit(True).alias("repeated"))
+    reason = (
+        F.when(F.col(PERSON).isNull(), "null_person")
+        .when(F.col("change_date").isNull(), "null_date")
+        .when(F.col("repeated"), "repeated_person")
+        .when((F.col("action") == "changed") & (F.col("change_date") < F.col("current_from")), "backdated")
+    )
+    rows = classified.join(repeated, PERSON, "left").select(*CHANGE_COLUMNS, reason.alias("reject_reason"))
+    return rows.where(F.col("reject_reason").isNotNull())
+
+
 def detect_changes(classified: DataFrame) -> DataFrame:
     """Batch rows that meet a current version, with ``changed`` true if the address differs."""
     return classified.filter(F.col("current_key").isNotNull()).select(
@@ -129,7 +157,10 @@ def close_changed(dim: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def _open_versions(rows: DataFrame, offset: int) -> DataFrame:
-    keyed = dense_keys(rows.select(PERSON, *ADDRESS, "change_date"), [PERSON], "customer_key", offset=offset)
+    return _as_open(dense_keys(rows.select(PERSON, *ADDRESS, "change_date"), [PERSON], "customer_key", offset=offset))
+
+
+def _as_open(keyed: DataFrame) -> DataFrame:
     return keyed.select(
         "customer_key", PERSON, *ADDRESS, F.col("change_date").alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
@@ -150,83 +181,151 @@ def insert_successors(classified: DataFrame, offset: int) -> DataFrame:
     return _open_versions(classified.filter(F.col("action") == "changed"), offset)
 
 
-def merge_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, dict]:
-    """The dimension after applying ``batch`` (validated first), with row counts by action.
+def _meet_open_versions(store: TableStore, layer: str, name: str, batch: DataFrame) -> tuple[list[str], DataFrame]:
+    """Join the batch with the open versions once. Returns the folders of the versions it leaves alone, and
+    the batch's classified rows (as from ``classify_changes``)."""
+    change = batch.select(F.col(PERSON).alias("_person"), F.struct(*CHANGE_COLUMNS).alias("change"))
+    opened = store.read(layer, name, OPEN)
+    met = opened.join(change, opened[PERSON] == F.col("_person"), "left").drop("_person")
+    part = F.when(F.col("change").isNull(), "alone").otherwise("met")
+    written = store.stage_split(met.withColumn("part", part), layer, name, "part")
+
+    nothing = batch.sparkSession.createDataFrame([], met.schema)
+    current = (written["met"].read() if "met" in written else nothing).select(
+        "change.*", F.col("customer_key").alias("current_key"), F.col("valid_from").alias("current_from"),
+        *[F.col(c).alias(f"current_{c}") for c in ADDRESS],
+    )
+    unknown = batch.select(*CHANGE_COLUMNS).join(current.select(PERSON).distinct(), PERSON, "left_anti")
+    checkpoint_dir(batch.sparkSession)
+    classified = _with_action(current.unionByName(unknown, allowMissingColumns=True)).checkpoint()
+    return written["alone"].paths if "alone" in written else [], classified
+
+
+def _split_versions(store: TableStore, layer: str, name: str) -> dict:
+    """The dimension's folders by group; a dimension stored in one piece is split first."""
+    record = store.commit_record(layer, name)
+    if record is not None and "groups" in record:
+        return record["groups"]
+    dim = store.read(layer, name)
+    part = F.when(F.col("valid_to").isNull(), OPEN).otherwise(CLOSED)
+    written = store.stage_split(dim.withColumn("part", part), layer, name, "part")
+    groups = {g: written[g].paths if g in written else [] for g in (OPEN, CLOSED)}
+    state = {**store.state(layer, name), "highest_key": highest_key(dim)}
+    store.publish_groups(layer, name, groups, dim.schema, {"status": "split"}, state)
+    return groups
+
 
-    New and successor rows get their keys in one ordered pass: new persons first, then changed
-    ones, each by person, after the dimension's highest key.
+def apply_batch(
+    store: TableStore, layer: str, name: str, batch: DataFrame, properties: dict | None = None, state: dict | None = None
+) -> dict:
+    """Apply one batch to ``layer.name`` all or nothing.
+
+    All rows are written unpublished and become visible by one commit; if validation or any step fails, the
+    cause is re-raised and readers keep the old dimension. ``state`` is kept with the dimension.
     """
-    classified = classify_changes(dim, batch)
+    groups = _split_versions(store, layer, name)
+    alone, classified = _meet_open_versions(store, layer, name, batch)
     stats = validate(classified)
     counts = {k: stats[k] for k in ("new", "changed", "unchanged")}
-    closed = close_changed(dim, classified)
-    if counts["new"] + counts["changed"] == 0:
-        return closed.select(*DIM_COLUMNS), counts
-    base = highest_key(dim)
-    opened = classified.filter(F.col("action").isin("new", "changed")).withColumn(
-        "_group", F.when(F.col("action") == "new", 0).otherwise(1)
+    done = {"status": "applied", "counts": counts, **(properties or {})}
+    added = counts["new"] + counts["changed"]
+    if not added:
+        store.mark(layer, name, done, state)
+        return done
+
+    before = store.state(layer, name)
+    action = F.col("action")
+    old = lambda rows, end, part: rows.select(
+        F.col("current_key").alias("customer_key"), PERSON, *[F.col(f"current_{c}").alias(c) for c in ADDRESS],
+        F.col("current_from").alias("valid_from"), end.cast("date").alias("valid_to"), F.lit(part == OPEN).alias("is_current"), F.lit(part).alias("part"),
     )
-    keyed = dense_keys(
-        opened.select("_group", PERSON, *ADDRESS, "change_date"), ["_group", PERSON], "customer_key",
-        offset=base,
+    order = F.when(action == "new", 0).otherwise(1)
+    opened = classified.where(action != "unchanged").select(order.alias("_group"), PERSON, *ADDRESS, "change_date")
+    keyed = dense_keys(opened, ["_group", PERSON], "customer_key", offset=before["highest_key"])
+    written = store.stage_split(
+        old(classified.where(action == "changed"), F.col("change_date"), CLOSED)
+        .unionByName(old(classified.where(action == "unchanged"), F.lit(None), OPEN))
+        .unionByName(_as_open(keyed).withColumn("part", F.lit(OPEN))),
+        layer, name, "part",
     )
-    inserted = keyed.select(
-        "customer_key", PERSON, *ADDRESS, F.col("change_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
-    )
-    merged = closed.unionByName(inserted)
-    return merged.select(*DIM_COLUMNS), counts
+    closed = written[CLOSED].paths if CLOSED in written else []
+    groups = {OPEN: alone + written[OPEN].paths, CLOSED: groups[CLOSED] + closed}
+    state = {**before, **(state or {}), "highest_key": before["highest_key"] + added}
+    store.publish_groups(layer, name, groups, written[OPEN].schema, done, state)
+    return done
 
 
-def apply_batch(store: TableStore, layer: str, name: str, batch: DataFrame, properties: dict | None = None) -> dict:
-    """Apply one batch to ``layer.name`` all or nothing.
+def _handled(store: TableStore, layer: str, name: str) -> list[list[int]]:
+    """Ranges (first, last) of the batch ids applied or rejected so far."""
+    return store.state(layer, name).get("handled", [])
 
-    The merged dimension is written as an unpublished snapshot and published by one commit; if
-    validation or any step fails, the cause is re-raised and readers keep the old dimension.
-    """
-    dim = store.read(layer, name)
-    merged, counts = merge_batch(dim, batch)
-    snap = store.stage(merged, layer, name)
-    props = {"status": "applied", "counts": counts, **(properties or {})}
-    store.publish(snap, props)
-    return props
+
+def _and_handled(ranges: list[list[int]], batch_id: int) -> dict:
+    joined = []
+    for first, last in sorted([*ranges, [batch_id, batch_id]]):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(last, joined[-1][1])
+        else:
+            joined.append([first, last])
+    return {"handled": joined}
 
 
 def last_processed_batch(store: TableStore, layer: str, name: str) -> int | None:
-    """Highest batch id recorded as applied or rejected in the dimension's commits."""
-    done = [r["properties"].get("batch_id") for r in store.history(layer, name)]
-    done = [b for b in done if b is not None]
-    return max(done) if done else None
+    """Highest batch id applied or rejected so far."""
+    return max((last for _, last in _handled(store, layer, name)), default=None)
+
+
+def waiting_batches(store: TableStore, layer: str, name: str, changes: DataFrame) -> list[int]:
+    """Ids of the staged batches that were neither applied nor rejected, ascending; NULL isn't one."""
+    batch = F.col("batch_id")
+    rows = changes.select(batch).where(batch.isNotNull())
+    for first, last in _handled(store, layer, name):
+        rows = rows.where((batch < first) | (batch > last))
+    return [int(r[0]) for r in rows.distinct().orderBy(batch).collect()]
 
 
-def apply_batch_id(store: TableStore, layer: str, name: str, changes: DataFrame, batch_id: int) -> dict:
-    """Apply batch ``batch_id`` of ``changes`` unless already processed; record the outcome.
+def handle_batch(store: TableStore, layer: str, name: str, changes: DataFrame, batch_id: int) -> dict:
+    """Apply batch ``batch_id`` of ``changes`` and record it as handled.
 
-    A rejected batch is recorded with its reason (the content is committed unchanged).
+    If it is rejected, its offending rows are added to the quarantine table ``rejected_changes``, the
+    dimension stays as it was, and the cause is raised.
     """
-    done = last_processed_batch(store, layer, name)
-    if done is not None and batch_id <= done:
-        return {"batch_id": batch_id, "status": "skipped"}
+    state = _and_handled(_handled(store, layer, name), batch_id)
     try:
-        return apply_batch(store, layer, name, batch_rows(changes, batch_id), {"batch_id": batch_id})
-    except BatchRejected as exc:
-        store.mark(layer, name, {"batch_id": batch_id, "status": "rejected", "reason": str(exc)})
-        return {"batch_id": batch_id, "status": "rejected", "reason": str(exc)}
+        return apply_batch(store, layer, name, batch_rows(changes, batch_id), {"batch_id": batch_id}, state)
+    except BatchRejected as cause:
+        store.ensure(layer, REJECTS, BATCH_SCHEMA + ", reject_reason string")
+        # After a stop between the two commits, the rows are there already.
+        if store.commit_record(layer, REJECTS)["properties"].get("batch_id") != batch_id:
+            store.append(cause.rows.withColumn("batch_id", F.lit(batch_id)), layer, REJECTS, {"batch_id": batch_id})
+        store.mark(layer, name, {"batch_id": batch_id, "status": "rejected", "reason": str(cause)}, state)
+        raise
 
 
 def apply_batches(store: TableStore, layer: str, name: str, changes: DataFrame) -> DataFrame:
-    """Apply every staged batch in ascending ``batch_id`` order, skipping rejected ones.
+    """Apply every batch not handled yet in ascending ``batch_id`` order, going on after rejected ones.
 
-    Progress is read from the dimension's own commits, so a run stopped after any batch resumes
-    with the next one: no batch is applied twice and none is skipped. Rows with a NULL batch id
-    are ignored.
+    A run stopped after any batch resumes with the next one: no batch is applied twice and none is
+    skipped. Rows with a NULL batch id are ignored.
     """
-    ids = [r[0] for r in changes.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct().orderBy("batch_id").collect()]
-    for b in ids:
-        apply_batch_id(store, layer, name, changes, int(b))
+    for batch_id in waiting_batches(store, layer, name, changes):
+        try:
+            handle_batch(store, layer, name, changes, batch_id)
+        except BatchRejected:
+            pass
     return store.read(layer, name)
 
 
+def merge_staged(store: TableStore, layer: str, name: str, staging: str) -> list[dict]:
+    """Apply what was added to the staging table ``layer.staging`` since the last run.
+
+    The staging table keeps its rows. A rejected batch ends the run with its cause; it counts as handled, so
+    the next run goes on behind it. Returns the outcome of each batch, none if nothing waits.
+    """
+    changes = store.ensure(layer, staging, BATCH_SCHEMA)
+    return [handle_batch(store, layer, name, changes, b) for b in waiting_batches(store, layer, name, changes)]
+
+
 def batch_log(store: TableStore, layer: str, name: str) -> DataFrame:
     """One row per processed batch: version, batch_id, status and reason."""
     rows = [

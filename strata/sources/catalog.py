@@ -6,6 +6,13 @@ new content, never a mix, and a failed or rejected write leaves the table as it
 data folder to the list of the previous commit instead of rewriting rows. One writer per table is
 assumed. Old data folders are kept, so a reader that already resolved an earlier snapshot keeps
 working.
+
+Two kinds of change leave most files alone. A table may be stored as named groups of folders (such as
+open and closed versions), of which a commit replaces only some. And a table with a folder per partition
+value may get new rows for some values: older folders of these values are then no longer read.
+
+A commit's ``properties`` describe what it did. Its ``state`` is what later writers must know, such as the
+highest key given so far; it stays until another commit replaces it or the table is overwritten.
 """
 
 from __future__ import annotations
@@ -79,7 +86,7 @@ class Snapshot:
     partition_by: list[str] = field(default_factory=list)
 
     def read(self) -> DataFrame:
-        return self.store._read_paths(self.paths, self.schema, self.partition_by)
+        return self.store._read_paths(self.paths, self.schema, self.partition_by, {})
 
     def count(self) -> int:
         return self.read().count()
@@ -119,13 +126,20 @@ class TableStore:
         return bool(self._commits(layer, name))
 
     # ----------------------------------------------------------------------------- reading
-    def _read_paths(self, paths: Sequence[str], schema: StructType, partition_by: Sequence[str]):
+    def _read_paths(self, paths: Sequence[str], schema: StructType, partition_by: Sequence[str], replaced: dict):
         columns = [f.name for f in schema.fields]
         if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
         if partition_by:
-            frames = [reader.option("basePath", p).parquet(p) for p in paths]
+            frames = []
+            for p in paths:
+                frame = reader.option("basePath", p).parquet(p)
+                if replaced.get(p):  # values whose rows stand in a later folder
+                    value = F.col(partition_by[0])
+                    later = [F.lit(v).cast(schema[partition_by[0]].dataType) for v in replaced[p]]
+                    frame = frame.where(F.coalesce(~value.isin(later), F.lit(True)))
+                frames.append(frame)
         else:
             frames = [reader.parquet(*paths)]
         df = frames[0]
@@ -134,13 +148,28 @@ class TableStore:
         # A partitioned read moves the partition columns last; restore the stored order.
         return df.select(*columns)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """Read the published content of ``layer.name`` with its own schema and column order."""
+    def _record(self, layer: str, name: str) -> dict:
         rec = self.commit_record(layer, name)
         if rec is None:
             raise FileNotFoundError(f"table {layer}.{name} does not exist under {self.root}")
+        return rec
+
+    def read(self, layer: str, name: str, group: str | None = None, since: int | None = None) -> DataFrame:
+        """Read the published content of ``layer.name`` with its own schema and column order.
+
+        ``group`` reads one group of folders only, and ``since`` only what that group gained after a version.
+        """
+        rec = self._record(layer, name)
+        paths = rec["paths"] if group is None else rec["groups"].get(group, [])
+        if since is not None:
+            before = set(self.commit_record(layer, name, since).get("groups", {}).get(group, []))
+            paths = [p for p in paths if p not in before]
         schema = StructType.fromJson(json.loads(rec["schema"]))
-        return self._read_paths(rec["paths"], schema, rec.get("partition_by", []))
+        return self._read_paths(paths, schema, rec.get("partition_by", []), rec.get("replaced", {}))
+
+    def state(self, layer: str, name: str) -> dict:
+        """What the newest commit hands on to later writers."""
+        return self._record(layer, name).get("state", {})
 
     # ----------------------------------------------------------------------------- writing
     def stage(
@@ -176,14 +205,45 @@ class TableStore:
         writer.parquet(path)
         return Snapshot(self, layer, name, [path], df.schema, partition_by)
 
-    def publish(self, snapshot: Snapshot, properties: dict | None = None) -> int:
+    def stage_split(self, df: DataFrame, layer: str, name: str, by: str) -> dict[str, Snapshot]:
+        """Write ``df`` once, unpublished, and return the rows of each value of the text column ``by`` as a
+        snapshot of their own, without that column. Values that don't occur are missing."""
+        path = f"{self.location(layer, name)}/_data/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(by).parquet(path)
+        schema = df.drop(by).schema
+        found = [n for n in self._files.list_names(path) if n.startswith(f"{by}=")]
+        return {n[len(by) + 1 :]: Snapshot(self, layer, name, [f"{path}/{n}"], schema) for n in found}
+
+    def publish(self, snapshot: Snapshot, properties: dict | None = None, state: dict | None = None) -> int:
         """Make a staged snapshot the table's content with one atomic commit record."""
         return self._commit(
             snapshot.layer, snapshot.name, snapshot.paths, snapshot.schema,
-            snapshot.partition_by, properties or {},
+            snapshot.partition_by, properties or {}, state=state or {},
         )
 
-    def _commit(self, layer, name, paths, schema, partition_by, properties) -> int:
+    def publish_groups(
+        self, layer: str, name: str, groups: dict[str, list[str]], schema: StructType, properties: dict, state: dict
+    ) -> int:
+        """Make the folders of all groups together the table's content with one atomic commit record."""
+        paths = [p for found in groups.values() for p in found]
+        return self._commit(layer, name, paths, schema, [], properties, state=state, groups=groups)
+
+    def replace_partitions(
+        self, df: DataFrame, layer: str, name: str, values: Sequence, sort_within: Sequence[str] = (), state: dict | None = None
+    ) -> int:
+        """Replace all rows of the partition ``values`` by ``df``, in one commit; other files stay as they are."""
+        rec = self._record(layer, name)
+        (column,) = rec["partition_by"]
+        schema = StructType.fromJson(json.loads(rec["schema"]))
+        new = self.stage(df.select(*[f.name for f in schema.fields]), layer, name, [column], sort_within)
+        values = [str(v) for v in values]
+        replaced = {p: sorted({*rec.get("replaced", {}).get(p, []), *values}) for p in rec["paths"]}
+        properties = {"replaced_partitions": len(values)}
+        return self._commit(
+            layer, name, rec["paths"] + new.paths, schema, [column], properties, state={**rec.get("state", {}), **(state or {})}, replaced=replaced
+        )
+
+    def _commit(self, layer, name, paths, schema, partition_by, properties, state=None, **more) -> int:
         versions = self._commits(layer, name)
         version = (versions[-1] + 1) if versions else 1
         record = {
@@ -192,6 +252,8 @@ class TableStore:
             "schema": schema.json(),
             "partition_by": list(partition_by),
             "properties": properties,
+            "state": state or {},
+            **more,
         }
         self._files.create_exclusive(
             f"{self.location(layer, name)}/_commits/v{version:010d}.json", json.dumps(record)
@@ -212,16 +274,14 @@ class TableStore:
             self._commit(layer, name, [], schema, [], {"created_empty": True})
         return self.read(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def append(self, df: DataFrame, layer: str, name: str, properties: dict | None = None) -> DataFrame:
         """Add the rows of ``df`` to an existing table, matching columns by name.
 
         Existing data folders are referenced again by the new commit, never rewritten.
         """
-        rec = self.commit_record(layer, name)
-        if rec is None:
-            raise FileNotFoundError(f"table {layer}.{name} does not exist")
+        rec = self._record(layer, name)
         schema = StructType.fromJson(json.loads(rec["schema"]))
-        if rec.get("partition_by"):
+        if rec.get("partition_by") or rec.get("groups"):
             raise ValueError("append supports unpartitioned tables")
         missing = {f.name for f in schema.fields} - set(df.columns)
         if missing:
@@ -229,13 +289,13 @@ class TableStore:
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{self.location(layer, name)}/_data/{uuid.uuid4().hex}"
         aligned.write.mode("errorifexists").parquet(path)
-        self._commit(layer, name, rec["paths"] + [path], schema, [], {"appended": path})
+        self._commit(layer, name, rec["paths"] + [path], schema, [], {"appended": path, **(properties or {})}, state=rec.get("state"))
         return self.read(layer, name)
 
-    def mark(self, layer: str, name: str, properties: dict) -> int:
+    def mark(self, layer: str, name: str, properties: dict, state: dict | None = None) -> int:
         """Commit the current content again with new properties (for example a progress mark)."""
-        rec = self.commit_record(layer, name)
-        if rec is None:
-            raise FileNotFoundError(f"table {layer}.{name} does not exist")
+        rec = self._record(layer, name)
         schema = StructType.fromJson(json.loads(rec["schema"]))
-        return self._commit(layer, name, rec["paths"], schema, rec.get("partition_by", []), properties)
+        more = {k: rec[k] for k in ("groups", "replaced") if k in rec}
+        state = {**rec.get("state", {}), **(state or {})}
+        return self._commit(layer, name, rec["paths"], schema, rec.get("partition_by", []), properties, state=state, **more)

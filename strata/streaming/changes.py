@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.merge import BATCH_SCHEMA, apply_batch_id, last_processed_batch
+from strata.plans.merge import BATCH_SCHEMA, BatchRejected, handle_batch, last_processed_batch, waiting_batches
 from strata.sources.catalog import TableStore
 
 
@@ -49,9 +49,13 @@ def merge_change_stream(
     def apply_complete(all_arrived: bool) -> None:
         rows = spark.read.schema(f"{schema}, epoch bigint").parquet(kept).drop("epoch")
         done = last_processed_batch(store, layer, name)
-        ids = batch_ids(rows if done is None else rows.where(F.col("batch_id") > done))
+        # Earlier batches are complete; the highest may still grow.
+        ids = [b for b in waiting_batches(store, layer, name, rows) if done is None or b > done]
         for b in ids if all_arrived else ids[:-1]:
-            apply_batch_id(store, layer, name, rows, b)
+            try:
+                handle_batch(store, layer, name, rows, b)
+            except BatchRejected:
+                pass
 
     def keep_micro_batch(rows: DataFrame, epoch_id: int) -> None:
         done = last_processed_batch(store, layer, name)

@@ -177,18 +177,20 @@ def test_rejected_batch_changes_nothing(spark, built, tmp_root, rows):
     assert sorted(tuple(r) for r in store.read("gold", "dim_customers").collect()) == before
 
 
+def _merged(spark, root, dim, batch):
+    store = TableStore(spark, root)
+    store.overwrite(spark.createDataFrame(dim, history.DIM_SCHEMA), "gold", "dim_customers")
+    done = merge.apply_batch(store, "gold", "dim_customers", spark.createDataFrame(batch, CHANGE))
+    return sorted(tuple(r) for r in store.read("gold", "dim_customers").collect()), done["counts"]
+
+
 def test_null_to_value_is_a_change(spark, tmp_root):
-    dim = spark.createDataFrame(
-        [(1, "p", None, "x", "S", D(2020, 1, 1), None, True)], history.DIM_SCHEMA
-    )
-    batch = spark.createDataFrame([("p", "11111", "x", "S", D(2020, 2, 1))], CHANGE)
-    merged, counts = merge.merge_batch(dim, batch)
+    start, day = D(2020, 1, 1), D(2020, 2, 1)
+    rows, counts = _merged(spark, tmp_root, [(1, "p", None, "x", "S", start, None, True)], [("p", "11111", "x", "S", day)])
     assert counts["changed"] == 1
-    assert merged.count() == 2
+    assert rows == [(1, "p", None, "x", "S", start, day, False), (2, "p", "11111", "x", "S", day, None, True)]
 
 
-def test_first_batch_into_empty_dimension_starts_keys_at_one(spark):
-    dim = spark.createDataFrame([], history.DIM_SCHEMA)
-    batch = spark.createDataFrame([("b", "1", "x", "S", D(2020, 1, 1)), ("a", "2", "y", "S", D(2020, 1, 1))], CHANGE)
-    merged, _ = merge.merge_batch(dim, batch)
-    assert sorted((r.customer_key, r.customer_unique_id) for r in merged.collect()) == [(1, "a"), (2, "b")]
+def test_first_batch_into_empty_dimension_starts_keys_at_one(spark, tmp_root):
+    rows, _ = _merged(spark, tmp_root, [], [("b", "1", "x", "S", D(2020, 1, 1)), ("a", "2", "y", "S", D(2020, 1, 1))])
+    assert [r[:2] for r in rows] == [(1, "a"), (2, "b")]
