@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions import null_tokens, parse_bigint, parse_decimal, parse_timestamp, utc_date
 from strata.functions.expr import fill_constant as fill_null
 from strata.jobs.common import fresh_store, raw_tables, source
-from strata.operators.aggregates import approx_medians, approx_quantiles, exact_lower_medians, row_count as count_rows
+from strata.operators.aggregates import halves, lower_medians, row_count as count_rows
 from strata.operators.joins import attach_stats, keep_referenced
 from strata.operators.projection import extend_columns as extend, project_rename as project
 from strata.operators.projection import replace_columns as replace
@@ -114,25 +114,24 @@ def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_median(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate lower medians of the four product measures in one pass."""
+    """Lower medians of the four product measures."""
     typed = silver.typed_products(source(spark, source_dir, "shop_products"))
-    return approx_medians(typed, MEDIAN_NAMES)
+    return lower_medians(typed, MEDIAN_NAMES)
 
 
 def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product measures with gaps filled by the column's exact lower median."""
     typed = silver.typed_products(source(spark, source_dir, "shop_products"))
-    medians = exact_lower_medians(typed, {f"_m_{m}": m for m in MEASURES})
+    medians = lower_medians(typed, {f"_m_{m}": m for m in MEASURES})
     return attach_stats(typed, medians).select(
         "product_id", *[F.coalesce(F.col(m), F.col(f"_m_{m}")).alias(m) for m in MEASURES]
     )
 
 
 def quantile_array_element(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate (min, median, max) of product weight as an array, and its element 1."""
+    """(Minimum, median, maximum) of product weight as an array, and its element 1."""
     typed = silver.typed_products(source(spark, source_dir, "shop_products"))
-    found = approx_quantiles(typed, {"boundaries": "product_weight_g"}, [0.0, 0.5, 1.0])
-    return found.select("boundaries", F.col("boundaries")[1].alias("picked"))
+    return halves(typed, "product_weight_g")
 
 
 def cross_join_stats(spark: SparkSession, source_dir: str) -> DataFrame:

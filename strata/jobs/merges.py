@@ -17,7 +17,7 @@ STAGING = ("gold", "stg_customer_changes")
 def _start(spark, source_dir, label):
     """A fresh warehouse holding the rebuilt dimension, and the staged change batches."""
     store = fresh_store(spark, label)
-    store.overwrite(history.rebuild_dim_customers(*clean_inputs(spark, source_dir)), *DIM)
+    merge.publish_versions(store, *DIM, history.rebuild_dim_customers(*clean_inputs(spark, source_dir)))
     changes = source(spark, source_dir, "customer_change_batches")
     return store, changes
 
@@ -96,6 +96,13 @@ def scd2_batch_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.batch_log(store, *DIM)
 
 
+def staged_change_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged rows that make their batch fail, with the reason, from the quarantine table."""
+    store, changes = _start(spark, source_dir, "rejects")
+    merge.apply_batches(store, *DIM, changes)
+    return store.ensure(DIM[0], merge.REJECTS, merge.BATCH_SCHEMA + ", reject_reason string")
+
+
 # Reference SQL (DuckDB) for batch 1, which passes validation.
 def _m(select, batch_id=1):
     return with_ctes(CLEAN_CTES, HISTORY_CTES, merge_ctes(batch_id), select=select)

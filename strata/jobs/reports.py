@@ -4,21 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.facts import computed_star
+from strata.jobs.facts import sales
 from strata.jobs.history import clean_inputs, rebuilt_dim
 from strata.plans import reports, silver
 from strata.jobs.common import source
-from strata.plans.sqlparts import CLEAN_CTES, FACT_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
+from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, with_ctes
 
 
 def monthly_revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = computed_star(spark, source_dir)
-    return reports.monthly_revenue_by_city(star["fact"], star["dim_customers"])
+    tables = sales(spark, source_dir)
+    return reports.monthly_revenue_by_city(tables["sold"], tables["dim_customers"], "price")
 
 
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = computed_star(spark, source_dir)
-    return reports.sales_by_category_month(star["fact"], star["dim_products"])
+    tables = sales(spark, source_dir)
+    return reports.sales_by_category_month(tables["sold"], tables["products"], "price")
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.products_bought_together(sales(spark, source_dir)["sold"])
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohorts(*clean_inputs(spark, source_dir))
+
+
+def order_payment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = silver.clean_orders(source(spark, source_dir, "shop_orders"))
+    items = silver.clean_order_items(source(spark, source_dir, "shop_order_items"))
+    payments = silver.clean_order_payments(source(spark, source_dir, "shop_order_payments"), orders)
+    return reports.order_payment_gaps(orders, items, payments)
 
 
 def late_delivery_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,26 +57,9 @@ def customer_moves_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over views named after the raw tables).
 def _r(select):
-    return with_ctes(CLEAN_CTES, HISTORY_CTES, RESOLVED_CTES, FACT_CTES, select=select)
+    return with_ctes(CLEAN_CTES, HISTORY_CTES, select=select)
 
 
-MONTHLY_REVENUE_BY_CITY_SQL = _r("""
-SELECT CAST(date_trunc('month', f.order_purchase_date) AS DATE) AS month, d.customer_city,
-       CAST(SUM(f.product_unit_price) AS DECIMAL(38,9)) AS revenue, CAST(COUNT(*) AS BIGINT) AS item_rows
-FROM fact_sales f JOIN dim_customers d ON f.customer_key = d.customer_key
-GROUP BY 1, 2""")
-SALES_BY_CATEGORY_MONTH_SQL = _r("""
-SELECT CAST(date_trunc('month', f.order_purchase_date) AS DATE) AS month, p.product_category_name,
-       CAST(SUM(f.product_unit_price) AS DECIMAL(38,9)) AS revenue, CAST(COUNT(*) AS BIGINT) AS item_rows,
-       CAST(COUNT(DISTINCT f.order_id) AS BIGINT) AS orders
-FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
-GROUP BY 1, 2""")
-LATE_DELIVERY_RATE_BY_STATE_SQL = _r("""
-SELECT customer_state, CAST(COUNT(*) AS BIGINT) AS orders,
-       CAST(COUNT(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)) AS BIGINT) AS late_orders,
-       CAST(COUNT(*) FILTER (WHERE CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)) AS DOUBLE) / COUNT(*) AS late_share
-FROM resolved WHERE order_estimated_delivery_date IS NOT NULL
-GROUP BY customer_state""")
 PAYMENT_MIX_BY_MONTH_SQL = with_ctes(CLEAN_CTES, select="""
 SELECT m.month, p.payment_type, CAST(COUNT(*) AS BIGINT) AS payments,
        CAST(SUM(p.payment_value) AS DECIMAL(38,9)) AS payment_value, CAST(COUNT(DISTINCT p.order_id) AS BIGINT) AS orders
@@ -89,3 +87,21 @@ SELECT
   CAST((SELECT COUNT(*) FROM dim_customers WHERE is_current IS DISTINCT FROM (valid_to IS NULL)) AS BIGINT) AS flag_mismatch,
   CAST((SELECT COUNT(*) FROM (SELECT customer_key FROM dim_customers GROUP BY 1 HAVING COUNT(*) > 1)) AS BIGINT) AS duplicate_keys,
   CAST((SELECT COALESCE(MAX(customer_key), 0) - COUNT(DISTINCT customer_key) FROM dim_customers) AS BIGINT) AS key_gaps""")
+CUSTOMER_COHORT_RETENTION_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT cohort_month, months_since, FIRST_VALUE(active_persons) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cohort_persons,
+       active_persons, active_persons / FIRST_VALUE(active_persons) OVER (PARTITION BY cohort_month ORDER BY months_since) AS retention
+FROM (SELECT cohort_month, date_diff('month', cohort_month, bought) AS months_since, COUNT(DISTINCT person) AS active_persons
+      FROM (SELECT person, bought, MIN(bought) OVER (PARTITION BY person) AS cohort_month
+            FROM (SELECT c.customer_unique_id AS person, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS bought
+                  FROM clean_orders o JOIN clean_customers c USING (customer_id)
+                  WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL))
+      GROUP BY 1, 2)""")
+ORDER_PAYMENT_GAPS_SQL = with_ctes(CLEAN_CTES, select="""
+SELECT order_id, CAST(SUM(owed) AS DECIMAL(38,9)) AS owed_value, CAST(SUM(paid) AS DECIMAL(38,9)) AS paid_value,
+       CAST(SUM(paid) - SUM(owed) AS DECIMAL(38,9)) AS gap, CAST(SUM(unknown) AS BIGINT) AS unknown_amounts
+FROM (SELECT order_id, COALESCE(price, 0) + COALESCE(freight_value, 0) AS owed, 0 AS paid,
+             (price IS NULL)::INT + (freight_value IS NULL)::INT AS unknown FROM (SELECT DISTINCT * FROM clean_order_items)
+      UNION ALL
+      SELECT order_id, 0, COALESCE(payment_value, 0), (payment_value IS NULL)::INT FROM (SELECT DISTINCT * FROM clean_order_payments))
+WHERE order_id IN (SELECT order_id FROM clean_orders)
+GROUP BY order_id HAVING SUM(paid) <> SUM(owed)""")

@@ -11,12 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.parse import DECIMAL
 from strata.operators.ordered import rank_select
 
-# Relative rank error 1/accuracy of the approximate median: 1e-4, well inside 0.1% of n.
-MEDIAN_ACCURACY = 10_000
-
 
 def row_count(df: DataFrame, condition: Column | None = None, name: str = "rows") -> DataFrame:
     """One row with the number of rows, optionally of those meeting ``condition``."""
@@ -25,42 +21,14 @@ def row_count(df: DataFrame, condition: Column | None = None, name: str = "rows"
     return df.agg(F.count(F.when(condition, 1)).alias(name))
 
 
-def approx_quantiles(
-    df: DataFrame, columns: Mapping[str, str], shares: Sequence[float], accuracy: int = MEDIAN_ACCURACY
-) -> DataFrame:
-    """One row with the approximate quantiles of each column as an array (``{output: input}``).
-
-    Each is one of the column's values, with rank within n/accuracy of the wanted one; an all-NULL
-    column gives NULLs. The sketch works on doubles, which hold some 15 digits, so a second pass
-    returns the stored value behind each.
-    """
-    double = {out: F.col(src).cast("double") for out, src in columns.items()}
-    found = df.agg(*(F.percentile_approx(x, list(shares), accuracy).alias(f"_{out}") for out, x in double.items()))
-    stored = lambda out, i: F.min(F.when(double[out] == F.col(f"_{out}")[i], F.col(columns[out])))
-    return df.crossJoin(F.broadcast(found)).agg(
-        *(F.array(*(stored(out, i) for i in range(len(shares)))).alias(out) for out in columns)
-    )
-
-
-def approx_medians(
-    df: DataFrame,
-    columns: Mapping[str, str],
-    accuracy: int = MEDIAN_ACCURACY,
-    dtype: str = DECIMAL,
-) -> DataFrame:
-    """One row with the approximate lower median of each column, as ``approx_quantiles`` finds it."""
-    found = approx_quantiles(df, columns, [0.5], accuracy)
-    return found.select(*(F.col(out)[0].cast(dtype).alias(out) for out in columns))
-
-
-def exact_lower_medians(
+def lower_medians(
     df: DataFrame, columns: Mapping[str, str], partitions: int | None = None
 ) -> DataFrame:
     """One row with the exact lower median (value at rank ceil(n/2)) of each column.
 
     Values are reduced to (column, value, count), the rank ceil(n/2) is located through a
-    range-partitioned running count, and the value is kept exactly as stored. An all-NULL
-    column gives NULL.
+    range-partitioned running count, and the value is kept exactly as stored (Spark's own percentiles go
+    through doubles, which confuse long decimals). An all-NULL column gives NULL.
     """
     names = list(columns)
     long = df.select(
@@ -74,6 +42,15 @@ def exact_lower_medians(
     return one.select(*[F.col(n).cast(dtype).alias(n) for n in names])
 
 
+def halves(df: DataFrame, column: str) -> DataFrame:
+    """One row: the boundaries of the two halves of a column's values (minimum, median, maximum), NULL if
+    there are none, and the one between the halves."""
+    ends = df.agg(F.min(column).alias("low"), F.max(column).alias("high"))
+    found = ends.crossJoin(lower_medians(df, {"median": column}))
+    boundaries = F.when(F.col("low").isNotNull(), F.array("low", "median", "high")).alias("boundaries")
+    return found.select(boundaries, F.col("median").alias("picked"))
+
+
 def max_key(df: DataFrame, column: str, name: str = "max_key") -> DataFrame:
     """One row: the largest value of ``column``, 0 for an empty input."""
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias(name))
@@ -84,17 +61,6 @@ def to_grain(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) ->
     return df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
 
 
-def with_group_totals(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:
-    """Repeat per-group totals on every row (what ``agg() over (partition by keys)`` gives).
-
-    Computed as a grouped aggregate joined back on the keys instead of a window, so a large
-    group is reduced by partial aggregation and split by adaptive skew-join handling rather than
-    buffered whole in one task. Keys must be non-NULL.
-    """
-    totals = df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
-    return df.join(totals, list(keys), "inner")
-
-
 def first_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per key value (NULL counting as one value), all columns from that row."""
     others = [c for c in df.columns if c != key]

@@ -17,7 +17,6 @@ from strata.operators.joins import keep_referenced
 from strata.operators.projection import project_rename
 from strata.plans.history import resolve_versions
 from strata.plans.silver import PRODUCT_COLUMNS
-from strata.plans.sqlparts import CLEAN_CTES, FACT_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
 from strata.session import checkpoint_dir
 
 FACT_COLUMNS = [
@@ -85,7 +84,7 @@ def item_measures(rows: DataFrame, price: str = "price", freight: str = "freight
     return rows.join(measures, ["order_id", "product_id"], "inner")
 
 
-def fact_sales(
+def sold_items(
     clean_orders: DataFrame,
     clean_customers: DataFrame,
     dim_customers: DataFrame,
@@ -94,7 +93,8 @@ def fact_sales(
     clean_payments: DataFrame,
     partitions: int | None = None,
 ) -> DataFrame:
-    """The item-grain sales fact (16 columns, see ``FACT_COLUMNS``)."""
+    """Items of known products in paid, delivered orders, each with its order's dates, its summed
+    installments and the customer version valid on the purchase date."""
     resolved = resolve_versions(
         clean_orders, clean_customers, dim_customers,
         order_columns=["order_status", "order_delivered_customer_date"], partitions=partitions,
@@ -102,13 +102,23 @@ def fact_sales(
         "order_id", "customer_key", "order_status", "order_purchase_date",
         utc_date("order_delivered_customer_date").alias("order_delivered_date"),
     )
-    items = clean_items.select("order_id", "order_item_id", "product_id", "price", "freight_value").join(products.select("product_id"), "product_id")
-    rows = (
-        items.join(resolved, "order_id", "inner")
-        .join(payment_summary(clean_payments).select("order_id", "total_payment_installments"), "order_id", "inner")
-    )
-    measured = item_measures(rows)
-    return measured.select(
+    items = clean_items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
+    paid = payment_summary(clean_payments).select("order_id", "total_payment_installments")
+    return items.join(products.select("product_id"), "product_id").join(resolved, "order_id").join(paid, "order_id")
+
+
+def fact_sales(
+    clean_orders: DataFrame,
+    clean_customers: DataFrame,
+    dim_customers: DataFrame,
+    clean_items: DataFrame,
+    products: DataFrame,
+    clean_payments: DataFrame,
+    partitions: int | None = None,
+) -> DataFrame:
+    """The item-grain sales fact (16 columns, see ``FACT_COLUMNS``)."""
+    rows = sold_items(clean_orders, clean_customers, dim_customers, clean_items, products, clean_payments, partitions)
+    return item_measures(rows).select(
         composite_key("order_id", "order_item_id").alias("fact_id"),
         "order_id", "order_item_id", "customer_key", "product_id", "order_status",
         "order_purchase_date", "order_delivered_date", "total_payment_installments",
@@ -119,6 +129,30 @@ def fact_sales(
     )
 
 
-# Reference SQL (DuckDB) for the modelled tables.
-FACT_SALES_SQL = with_ctes(CLEAN_CTES, HISTORY_CTES, RESOLVED_CTES, FACT_CTES, select="SELECT * FROM fact_sales")
-DIM_PRODUCTS_SQL = with_ctes(CLEAN_CTES, FACT_CTES, select="SELECT * FROM dim_products")
+REFUNDED = ["canceled", "unavailable"]
+
+
+def fact_refunds(
+    typed_orders: DataFrame,
+    clean_orders: DataFrame,
+    clean_customers: DataFrame,
+    dim_customers: DataFrame,
+    clean_items: DataFrame,
+    raw_payments: DataFrame,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Items of paid orders that were canceled or unavailable, with the amount to refund.
+
+    The customer dimension knows delivered orders only, so a row without a customer version on its date (or
+    without a date or a customer record) stays, with a NULL ``customer_key``. No order is in the sales
+    fact too, even if another export of it says delivered.
+    """
+    orders = typed_orders.where(F.col("order_status").isin(REFUNDED))
+    orders = keep_referenced(orders, raw_payments, "order_id").join(clean_orders.select("order_id"), "order_id", "left_anti")
+    resolved = resolve_versions(orders, clean_customers, dim_customers, ["order_status"], partitions, keep_unmatched=True)
+    return clean_items.join(resolved, "order_id").select(
+        composite_key("order_id", "order_item_id").alias("fact_id"),
+        "order_id", "order_item_id", "customer_key", "product_id", "order_status", "order_purchase_date",
+        F.col("price").alias("product_unit_price"), "freight_value",
+        add_exact("price", "freight_value").alias("refund_value"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import utc_date
 from strata.operators.ordered import as_of_join, islands, with_next
-from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, RESOLVED_CTES, with_ctes
+from strata.plans.sqlparts import CLEAN_CTES, HISTORY_CTES, with_ctes
 
 PERSON = "customer_unique_id"
 ADDRESS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
@@ -141,31 +141,29 @@ def resolve_versions(
     dim: DataFrame,
     order_columns: list[str] | None = None,
     partitions: int | None = None,
+    version_columns: tuple[str, ...] = ("customer_key",),
+    keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Each clean order (per matching customer record) with the customer version valid on the
-    UTC date of its purchase; orders without a purchase time or a valid version drop.
+    """Each order (per matching customer record) with the customer version valid on the UTC date of its
+    purchase.
 
-    Returns ``order_id``, ``customer_unique_id``, ``order_purchase_date``, ``customer_key``, the
-    version's address, plus ``order_columns`` of the order.
+    Orders without a customer record, purchase time or valid version drop; with ``keep_unmatched`` they
+    stay, with NULL version columns. Returns ``order_id``, ``customer_unique_id``, ``order_purchase_date``,
+    and the named columns of the version and the order.
     """
     extra = [c for c in (order_columns or []) if c not in ("order_id", "customer_id", "order_purchase_timestamp")]
     orders = clean_orders.select("order_id", "customer_id", "order_purchase_timestamp", *extra)
     customers = clean_customers.select("customer_id", PERSON)
-    events = (
-        orders.join(customers, "customer_id", "inner")
-        .filter(F.col("order_purchase_timestamp").isNotNull() & F.col(PERSON).isNotNull())
-        .withColumn("order_purchase_date", utc_date("order_purchase_timestamp"))
-    )
-    versions = dim.select("customer_key", PERSON, *ADDRESS, "valid_from", "valid_to")
+    events = orders.join(customers, "customer_id", "left" if keep_unmatched else "inner")
+    if not keep_unmatched:
+        events = events.filter(F.col("order_purchase_timestamp").isNotNull() & F.col(PERSON).isNotNull())
+    events = events.select("order_id", PERSON, utc_date("order_purchase_timestamp").alias("order_purchase_date"), *extra)
+    versions = dim.select("customer_key", PERSON, *[c for c in version_columns if c != "customer_key"], "valid_from", "valid_to")
     return as_of_join(
         events, versions, PERSON, "order_purchase_date", "valid_from", "valid_to",
-        "customer_key", ["customer_key", *ADDRESS], partitions=partitions,
+        "customer_key", list(version_columns), partitions=partitions, keep_unmatched=keep_unmatched,
     )
 
 
 # Reference SQL (DuckDB) for the customer history.
 DIM_CUSTOMERS_SQL = with_ctes(CLEAN_CTES, HISTORY_CTES, select="SELECT * FROM dim_customers")
-POINT_IN_TIME_SQL = with_ctes(
-    CLEAN_CTES, HISTORY_CTES, RESOLVED_CTES,
-    select="SELECT order_id, customer_unique_id, order_purchase_date, customer_key FROM resolved",
-)

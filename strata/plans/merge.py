@@ -201,18 +201,21 @@ def _meet_open_versions(store: TableStore, layer: str, name: str, batch: DataFra
     return written["alone"].paths if "alone" in written else [], classified
 
 
-def _split_versions(store: TableStore, layer: str, name: str) -> dict:
-    """The dimension's folders by group; a dimension stored in one piece is split first."""
-    record = store.commit_record(layer, name)
-    if record is not None and "groups" in record:
-        return record["groups"]
-    dim = store.read(layer, name)
+def publish_versions(store: TableStore, layer: str, name: str, dim: DataFrame, properties: dict | None = None, state: dict | None = None) -> DataFrame:
+    """Replace the dimension whole by ``dim``, with open and closed versions stored apart."""
     part = F.when(F.col("valid_to").isNull(), OPEN).otherwise(CLOSED)
     written = store.stage_split(dim.withColumn("part", part), layer, name, "part")
     groups = {g: written[g].paths if g in written else [] for g in (OPEN, CLOSED)}
-    state = {**store.state(layer, name), "highest_key": highest_key(dim)}
-    store.publish_groups(layer, name, groups, dim.schema, {"status": "split"}, state)
-    return groups
+    highest = max((highest_key(w.read()) for w in written.values()), default=0)
+    store.publish_groups(layer, name, groups, dim.schema, properties or {}, {"highest_key": highest, **(state or {})})
+    return store.read(layer, name)
+
+
+def _split_versions(store: TableStore, layer: str, name: str) -> dict:
+    """The dimension's folders by group; a dimension stored in one piece is split first."""
+    if "groups" not in store.commit_record(layer, name):
+        publish_versions(store, layer, name, store.read(layer, name), {"status": "split"}, store.state(layer, name))
+    return store.commit_record(layer, name)["groups"]
 
 
 def apply_batch(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import null_tokens, parse_bigint, parse_decimal, parse_timestamp
 from strata.functions.expr import fill_constant
-from strata.operators.aggregates import approx_medians, exact_lower_medians
+from strata.operators.aggregates import lower_medians
 from strata.operators.joins import attach_stats, keep_referenced
 from strata.operators.projection import project_rename, replace_columns
 from strata.operators.quality import CountMismatch
@@ -47,15 +47,20 @@ def valid_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.filter(F.coalesce(order_is_valid(), F.lit(False)))
 
 
-def clean_orders(raw_orders: DataFrame) -> DataFrame:
-    """Delivered orders with a parseable delivery time; the three times typed as UTC instants."""
-    raw = null_tokens(raw_orders)
-    return valid_orders(raw).select(
+def typed_orders(raw_orders: DataFrame) -> DataFrame:
+    """Orders of every status, with the three times typed as UTC instants."""
+    return null_tokens(raw_orders).select(
         "order_id", "customer_id", "order_status",
         *[parse_timestamp(c).alias(c) for c in ORDER_TIMES],
     )
 
 
+def clean_orders(raw_orders: DataFrame) -> DataFrame:
+    """Delivered orders with a parseable delivery time; the three times typed as UTC instants."""
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    return typed_orders(raw_orders).filter((F.col("order_status") == DELIVERED) & delivered)
+
+
 def order_rejects(raw_orders: DataFrame) -> DataFrame:
     """Raw order rows that cleaning drops, unchanged, with ``reject_reason``: 'status' when the
     status is not exactly 'delivered' (NULL included), else 'delivery_time'. Together with
@@ -86,17 +91,25 @@ def typed_products(raw_products: DataFrame) -> DataFrame:
     return replace_columns(null_tokens(raw_products), {m: parse_decimal(m) for m in MEASURES})
 
 
-def clean_products(raw_products: DataFrame, exact_median: bool = False) -> DataFrame:
+def product_categories(raw_products: DataFrame) -> DataFrame:
+    """Products with their category only, for jobs that don't need the measures."""
+    category = fill_constant("product_category_name", UNKNOWN_CATEGORY).alias("product_category_name")
+    return null_tokens(raw_products).select("product_id", category)
+
+
+def clean_products(raw_products: DataFrame) -> DataFrame:
     """Typed products: NULL category -> 'unknown', NULL measures -> their column's median.
 
-    The median is the lower median (rank ceil(n/2)) of the parsed values over all rows; by
-    default it is approximate within 0.1% of n in rank (exact on small inputs), or exact with
-    ``exact_median``. A column with no parsed value stays NULL. Row count is preserved.
+    The median is the lower median (rank ceil(n/2)) of the parsed values over all rows. A column with no
+    parsed value stays NULL. Row count is preserved.
     """
     typed = typed_products(raw_products)
-    spec = {f"_median_{m}": m for m in MEASURES}
-    stats = exact_lower_medians(typed, spec) if exact_median else approx_medians(typed, spec)
-    joined = attach_stats(typed, stats)
+    return with_medians(typed, typed)
+
+
+def with_medians(products: DataFrame, typed: DataFrame) -> DataFrame:
+    """``products`` with gaps filled, measures by the medians of ``typed``."""
+    joined = attach_stats(products, lower_medians(typed, {f"_median_{m}": m for m in MEASURES}))
     return joined.select(
         "product_id",
         fill_constant("product_category_name", UNKNOWN_CATEGORY).alias("product_category_name"),
@@ -139,7 +152,6 @@ def build_silver(
     store: TableStore,
     raw: dict[str, DataFrame],
     clean_layer: str = "clean",
-    exact_median: bool = False,
 ) -> DataFrame:
     """Write the five clean tables and return (table_name, row_count) per published table.
 
@@ -158,7 +170,7 @@ def build_silver(
     counts.append(gated_publish(store, payments, expected, clean_layer, "clean_order_payments"))
 
     expected = raw["products"].count()
-    products = clean_products(raw["products"], exact_median=exact_median)
+    products = clean_products(raw["products"])
     counts.append(gated_publish(store, products, expected, clean_layer, "clean_products"))
 
     for name, df in (

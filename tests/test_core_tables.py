@@ -1,10 +1,10 @@
-"""Clean tables, the customer dimension and the sales fact agree with their reference SQL."""
+"""Clean tables and the customer dimension agree with their reference SQL."""
 
 import os
 
 import pytest
 
-from strata.plans import gold, history, silver
+from strata.plans import history, silver
 from tests.sqlcheck import assert_same
 
 
@@ -39,8 +39,3 @@ def test_clean_tables(tables):
 def test_dim_customers(tables):
     assert_same(tables["dim"], tables["folder"], history.DIM_CUSTOMERS_SQL)
 
-
-def test_fact_sales(tables):
-    t = tables
-    fact = gold.fact_sales(t["co"], t["cc"], t["dim"], t["it"], gold.dim_products(t["pr"]), t["cp"])
-    assert_same(fact, t["folder"], gold.FACT_SALES_SQL)

@@ -77,7 +77,7 @@ def built(spark):
     co = silver.clean_orders(raw["orders"])
     cc = silver.clean_customers(raw["customers"])
     cp = silver.clean_order_payments(raw["payments"], co)
-    pr = silver.clean_products(raw["products"], exact_median=True)
+    pr = silver.clean_products(raw["products"])
     it = silver.clean_order_items(raw["items"])
     dim = history.rebuild_dim_customers(co, cc, partitions=3).checkpoint()
     fact = gold.fact_sales(co, cc, dim, it, gold.dim_products(pr), cp, partitions=3).checkpoint()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.expr import add_exact
 from strata.functions.parse import parse_timestamp
-from strata.operators.aggregates import approx_medians, approx_quantiles
+from strata.operators.aggregates import halves, lower_medians
 
 
 def test_sixtieth_second_is_no_time(spark):
@@ -29,9 +29,11 @@ def test_sums_keep_nine_places_for_all_amounts(spark):
     assert [r[0] for r in table.select(add_exact("a", "b")).collect()] == [c[2] for c in cases]
 
 
-def test_medians_are_stored_values(spark):
-    value = Decimal("123456789012.123456789")
-    table = spark.createDataFrame([(value, None)], "v decimal(38,9), w decimal(38,9)")
-    assert tuple(approx_medians(table, {"m": "v", "n": "w"}).first()) == (value, None)
+def test_medians_tell_long_decimals_apart(spark):
+    values = [Decimal(f"123456789012.00000000{i}") for i in (3, 1, 2)]
+    table = spark.createDataFrame([(v, None) for v in values], "v decimal(38,9), w decimal(38,9)")
+    assert tuple(lower_medians(table, {"m": "v", "n": "w"}).first()) == (values[2], None)
+    assert tuple(halves(table, "v").first()) == ([values[1], values[2], values[0]], values[2])
+    assert tuple(halves(table, "w").first()) == (None, None)
     many = spark.range(1, 101).select(F.col("id").cast("decimal(38,9)").alias("v"))
-    assert approx_quantiles(many, {"q": "v"}, [0.0, 0.5, 1.0]).first().q == [1, 50, 100]
+    assert tuple(halves(many, "v").first()) == ([1, 50, 100], 50)
