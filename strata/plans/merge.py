@@ -69,10 +69,7 @@ def classify_changes(dim: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("valid_from").alias("current_from"),
         *[F.col(c).alias(f"current_{c}") for c in ADDRESS],
     )
-    return _with_action(batch.join(current, PERSON, "left"))
-
-
-def _with_action(joined: DataFrame) -> DataFrame:
+    joined = batch.join(current, PERSON, "left")
     differs = any_differs([F.col(c) for c in ADDRESS], [F.col(f"current_{c}") for c in ADDRESS])
     action = F.when(F.col("current_key").isNull(), F.lit("new")).when(differs, F.lit("changed")).otherwise(F.lit("unchanged"))
     return joined.withColumn("action", action)
@@ -182,23 +179,17 @@ def insert_successors(classified: DataFrame, offset: int) -> DataFrame:
 
 
 def _meet_open_versions(store: TableStore, layer: str, name: str, batch: DataFrame) -> tuple[list[str], DataFrame]:
-    """Join the batch with the open versions once. Returns the folders of the versions it leaves alone, and
-    the batch's classified rows (as from ``classify_changes``)."""
-    change = batch.select(F.col(PERSON).alias("_person"), F.struct(*CHANGE_COLUMNS).alias("change"))
-    opened = store.read(layer, name, OPEN)
-    met = opened.join(change, opened[PERSON] == F.col("_person"), "left").drop("_person")
-    part = F.when(F.col("change").isNull(), "alone").otherwise("met")
-    written = store.stage_split(met.withColumn("part", part), layer, name, "part")
-
-    nothing = batch.sparkSession.createDataFrame([], met.schema)
-    current = (written["met"].read() if "met" in written else nothing).select(
-        "change.*", F.col("customer_key").alias("current_key"), F.col("valid_from").alias("current_from"),
-        *[F.col(c).alias(f"current_{c}") for c in ADDRESS],
-    )
-    unknown = batch.select(*CHANGE_COLUMNS).join(current.select(PERSON).distinct(), PERSON, "left_anti")
+    """Part the open versions, in one join, into those of the batch's persons and all others.
+
+    Returns the folders of the others, and the batch's classified rows.
+    """
     checkpoint_dir(batch.sparkSession)
-    classified = _with_action(current.unionByName(unknown, allowMissingColumns=True)).checkpoint()
-    return written["alone"].paths if "alone" in written else [], classified
+    opened, persons = store.read(layer, name, OPEN), batch.select(F.col(PERSON).alias("_person")).distinct()
+    marked = opened.join(persons, opened[PERSON] == F.col("_person"), "left")
+    part = F.when(F.col("_person").isNull(), "alone").otherwise("met")
+    written = store.stage_split(marked.withColumn("part", part).drop("_person"), layer, name, "part")
+    met = written["met"].read() if "met" in written else opened.limit(0)
+    return written["alone"].paths if "alone" in written else [], classify_changes(met, batch).checkpoint()
 
 
 def publish_versions(store: TableStore, layer: str, name: str, dim: DataFrame, properties: dict | None = None, state: dict | None = None) -> DataFrame:
