@@ -205,16 +205,19 @@ def train(
     return LanguageModel(languages, weights.astype(np.float32), move, pieces)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", with_known_share: bool = False) -> DataFrame:
     """Append ``lang_pred`` and ``score`` (the mean probability of that language, 0 to 1).
 
     A null text, or one without letters, is ``und`` with score 0. Repeated rows get equal results;
-    existing columns with these two names are replaced.
+    existing columns with the new names are replaced.
+
+    ``with_known_share`` also appends how much of a text's words occurs in the texts the model learned from.
+    Unlike the score of the best language, it is also low for a text in none of the learned languages. It
+    is 1 for a text without letters, and near 1 for one of very few words.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def compute(data, offsets):
+    def languages(data, offsets):
         model = shared.value
         n = len(offsets) - 1
         names, score = np.full(n, UNDETERMINED, object), np.zeros(n)
@@ -243,23 +246,15 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                     names[i], score[i] = UNDETERMINED, 0.0
         return [names, score]
 
-    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return with_text_columns(docs, text, fields, compute)
-
-
-def known_share(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Append ``known_share``: how much of a text's words occurs in the texts the model learned from.
-
-    Unlike the score of the best language, it is also low for a text in none of the learned
-    languages. It is 1 for a text without letters, and near 1 for one of very few words.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model.pieces)
-
-    def compute(data, offsets):
-        known, n = shared.value, len(offsets) - 1
+    def known_share(data, offsets):
+        known, n = shared.value.pieces, len(offsets) - 1
         pieces, at = _pieces(data, offsets)
         doc = np.searchsorted(offsets, at, "right") - 1
         found = known[np.minimum(np.searchsorted(known, pieces), len(known) - 1)] == pieces if len(known) else np.zeros(len(pieces), bool)
         return [(np.bincount(doc[found], minlength=n) + BENEFIT) / (np.bincount(doc, minlength=n) + BENEFIT)]
 
-    return with_text_columns(docs, text, [T.StructField("known_share", T.DoubleType())], compute)
+    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    if not with_known_share:
+        return with_text_columns(docs, text, fields, languages)
+    fields.append(T.StructField("known_share", T.DoubleType()))
+    return with_text_columns(docs, text, fields, lambda data, offsets: languages(data, offsets) + known_share(data, offsets))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
 TURNS_PER_CHECK = 4
 
 #: Words that place a text in a topic; the first topic with a word in the text counts.
@@ -72,15 +71,15 @@ def mix_sources(
     tokens: Column,
     key: str = "doc_id",
     seed: int = 0,
-    budget: float | None = None,
+    short: float = 0.01,
 ) -> DataFrame:
     """Documents drawn so that their tokens meet the targets, with their ``probability``.
 
-    ``budget`` is the number of tokens wanted, as a multiple of those given. Each combination gets its
-    target share of them; one that has fewer is kept whole and misses only its own target. Without a
-    budget it is the largest sample that meets all targets, so the combination that is shortest of its
-    target decides how much of the others is kept. No document is repeated. Null values count as a value of their own (an empty string in a table
-    of shares), documents without a token are never drawn, and rows with equal keys share their fate.
+    The sample is the largest one in which combinations that have fewer tokens than their share needs make
+    up at most ``short`` of the target. These are kept whole, so a rare combination misses only its own
+    target and doesn't shrink the rest, and every share is met to within ``short``. No document is
+    repeated. Null values count as a value of their own (an empty string in a table of shares), documents
+    without a token are never drawn, and rows with equal keys share their fate.
     """
     given = docs.columns
     value = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
@@ -89,11 +88,11 @@ def mix_sources(
     cells = marked.groupBy(*names).agg(F.sum("_mix_tokens").alias("tokens"))
     cells = rake(cells, {n: targets[c] for n, c in names.items()})
     rate = F.col("weight") / F.col("tokens")
-    highest, given_tokens, weights, count = cells.agg(F.max(rate), F.sum("tokens"), F.sum("weight"), F.count("*")).first()
-    scale = 1 / (highest or 1.0) if budget is None else budget * (given_tokens or 0) / (weights or 1.0)
-    cells = cells.select(*names, F.least(rate * F.lit(float(scale)), F.lit(1.0)).alias("_mix_probability"))
-    if count <= BROADCAST_ROWS:
-        cells = F.broadcast(cells)
+    # The rate that all but the shortest combinations can give, by their part of the target.
+    total = cells.agg(F.sum("weight")).first()[0] or 1.0
+    part = (F.col("weight") / total * 1_000_000_000).cast("long")
+    full = cells.where(part > 0).agg(F.percentile(rate, F.lit(1 - short), part)).first()[0] or 1.0
+    cells = cells.select(*names, F.least(rate / F.lit(float(full)), F.lit(1.0)).alias("_mix_probability"))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     drawn = marked.join(cells, list(names)).where(draw < F.col("_mix_probability"))
     return drawn.select(*(c for c in given if c != "probability"), F.col("_mix_probability").alias("probability"))

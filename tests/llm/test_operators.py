@@ -277,11 +277,25 @@ def test_mixture_meets_its_targets(spark):
     assert source_mixing.mix_sources(docs.limit(0), {"source": 0.5}, F.col("n")).count() == 0
 
 
-def test_a_short_source_does_not_shrink_the_mixture(spark):
-    rows = [(i, "a" if i % 4 else "b", "en", sentence(ENGLISH, 50, i)) for i in range(4000)] + [(9000, "new", "en", sentence(ENGLISH, 50, 0))]
-    drawn = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"), "").toPandas()
-    kept = drawn.source.value_counts()
-    assert kept["new"] == 1 and kept["b"] == 1000 and 0.8 * 3000 < kept["a"] < 0.97 * 3000
+def test_a_short_source_does_not_change_the_mixture(spark):
+    rows = [(i, "a" if i % 4 else "b", "en", sentence(ENGLISH, 50, i)) for i in range(4000)]
+    more = [(9000, "new", "en", sentence(ENGLISH, 50, 0))]
+    mixed = lambda rows: corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"), "").toPandas()
+    without, with_new = mixed(rows), mixed(rows + more)
+    assert set(with_new.doc_id) == set(without.doc_id) | {9000}
+    power = {s: n ** corpus_pipeline.MIXTURE["source"] for s, n in (("a", 3000), ("b", 1000))}
+    assert abs((without.source == "a").mean() - power["a"] / sum(power.values())) < 0.02
+
+
+def test_pipeline_stages_keep_columns_with_names_of_their_own(spark, tmp_path):
+    rows = [(i, sentence(ENGLISH, 40, i), "en", "s", 0.5, "x", "y", 7) for i in range(60)]
+    extra = "score double, Predicted string, topic string, _id int"
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {extra}")
+    spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        assert all((r.score, r.Predicted, r.topic, r["_id"]) == (0.5, "x", "y", 7) for r in out.collect())
 
 
 def test_shards_are_even_and_stable(spark, docs):
