@@ -6,17 +6,29 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import byte_pairs, jaccard_join, language_id, source_mixing, toxicity
-from strata.llm.jobs import MIXTURE, MIXTURE_BUDGET, tokenizer_file
+from strata.llm.jobs import MIXTURE, tokenizer_file
 from strata.session import checkpoint_dir, scratch_root
 
 #: Nearly all texts in a learned language are above it, and most in other languages below.
 LEAST_KNOWN_SHARE = 0.5
 
 
+def _guarded(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *used: str) -> DataFrame:
+    """Apply ``work``, which keeps or drops rows, and return the columns of ``docs`` as they were.
+
+    All but the ``used`` columns have other names meanwhile, so that columns which ``work`` adds can't
+    replace them.
+    """
+    hidden = {c: f"kept_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    return work(docs.withColumnsRenamed(hidden)).select(*(F.col(hidden.get(c, c)).alias(c) for c in docs.columns))
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose words no learned language explains.
 
@@ -26,15 +38,15 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.known_share(language_id.identify(docs.select("*", F.col("text").alias("_text")), model, "_text"), model, "_text")
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("known_share") >= LEAST_KNOWN_SHARE)).select(docs.columns)
+    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("known_share") >= LEAST_KNOWN_SHARE)
+    return _guarded(docs, lambda df: language_id.identify(df, model, with_known_share=True).where(known), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on all labels, finds toxic."""
     checkpoint_dir(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where("predicted = 0").select(docs.columns)
+    return _guarded(docs, lambda df: toxicity.score(df, model).where("predicted = 0"), "text")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,17 +55,21 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows without an id get one from their content for the comparison, larger than usual ids.
     """
     checkpoint_dir(spark)
-    own = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), own))
-    others = jaccard_join.link_similar(named, "_id").where("component_id <> doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    return named.join(others, "_id", "left_anti").dropDuplicates(["_id"]).select(docs.columns)
+
+    def one_of_each(df: DataFrame) -> DataFrame:
+        own = F.xxhash64(*df.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+        named = df.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), own))
+        others = jaccard_join.link_similar(named, "_id").where("component_id <> doc_id").select(F.col("doc_id").alias("_id")).distinct()
+        return named.join(others, "_id", "left_anti").dropDuplicates(["_id"])
+
+    return _guarded(docs, one_of_each, "doc_id", "text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that large sources, languages and topics weigh less."""
     checkpoint_dir(spark)
-    marked = docs.withColumn("topic", source_mixing.topic_of())
-    return source_mixing.mix_sources(marked, MIXTURE, source_mixing.count_words(), budget=MIXTURE_BUDGET).select(docs.columns)
+    draw = lambda df: source_mixing.mix_sources(df.withColumn("topic", source_mixing.topic_of()), MIXTURE, source_mixing.count_words())
+    return _guarded(docs, draw, "doc_id", "source", "lang", "text")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
