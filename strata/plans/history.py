@@ -109,21 +109,27 @@ def scd2_from_history(
     )
 
 
-def rebuild_dim_customers(clean_orders: DataFrame, clean_customers: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The customer dimension rebuilt from the whole order history: islands of equal city, one
-    version per (island, zip, state), events ordered by purchase time, order id, then address."""
+def versions_of(events: DataFrame, key_name: str = "customer_key", partitions: int | None = None) -> DataFrame:
+    """The customer versions that dated events give: islands of equal city, one version per (island, zip,
+    state), events ordered by purchase time, order id, then address."""
     return scd2_from_history(
-        customer_events(clean_orders, clean_customers),
+        events,
         key=PERSON,
         ts="order_purchase_timestamp",
         tracked=TRACKED,
         carried=["customer_zip_code_prefix", "customer_state"],
         tiebreak=EVENT_ORDER[1:],
+        key_name=key_name,
         attribute_order=ADDRESS,
         partitions=partitions,
     )
 
 
+def rebuild_dim_customers(clean_orders: DataFrame, clean_customers: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The customer dimension rebuilt from the whole order history."""
+    return versions_of(customer_events(clean_orders, clean_customers), partitions=partitions)
+
+
 def current_versions(dim: DataFrame) -> DataFrame:
     """Each person's open version; ``is_current`` is derived from the NULL ``valid_to``."""
     return dim.filter(F.col("valid_to").isNull()).withColumn("is_current", F.lit(True)).select(*DIM_COLUMNS)

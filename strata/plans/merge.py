@@ -37,7 +37,7 @@ CHANGE_SCHEMA = (
     "customer_state string, change_date date"
 )
 BATCH_SCHEMA = "batch_id bigint, " + CHANGE_SCHEMA
-OPEN, CLOSED = "open", "closed"
+OPEN, CLOSED, APPLIED = "open", "closed", "applied"
 REJECTS = "rejected_changes"
 
 
@@ -239,16 +239,22 @@ def apply_batch(
     written = store.stage_split(
         old(classified.where(action == "changed"), F.col("change_date"), CLOSED)
         .unionByName(old(classified.where(action == "unchanged"), F.lit(None), OPEN))
-        .unionByName(_as_open(keyed).withColumn("part", F.lit(OPEN))),
+        .unionByName(_as_open(keyed).withColumn("part", F.explode(F.array(F.lit(OPEN), F.lit(APPLIED))))),
         layer, name, "part",
     )
     closed = written[CLOSED].paths if CLOSED in written else []
     groups = {OPEN: alone + written[OPEN].paths, CLOSED: groups[CLOSED] + closed}
-    state = {**before, **(state or {}), "highest_key": before["highest_key"] + added}
+    applied = before.get(APPLIED, []) + written[APPLIED].paths
+    state = {**before, **(state or {}), "highest_key": before["highest_key"] + added, APPLIED: applied}
     store.publish_groups(layer, name, groups, written[OPEN].schema, done, state)
     return done
 
 
+def applied_changes(store: TableStore, layer: str, name: str) -> DataFrame:
+    """The version that each applied change opened, as it was then; kept beside the dimension for rebuilds."""
+    return store.read_folders(layer, name, store.state(layer, name).get(APPLIED, []))
+
+
 def _handled(store: TableStore, layer: str, name: str) -> list[list[int]]:
     """Ranges (first, last) of the batch ids applied or rejected so far."""
     return store.state(layer, name).get("handled", [])

@@ -167,6 +167,10 @@ class TableStore:
         schema = StructType.fromJson(json.loads(rec["schema"]))
         return self._read_paths(paths, schema, rec.get("partition_by", []), rec.get("replaced", {}))
 
+    def read_folders(self, layer: str, name: str, paths: Sequence[str]) -> DataFrame:
+        """Read data folders with the table's schema, whether or not they are part of its content."""
+        return self._read_paths(paths, StructType.fromJson(json.loads(self._record(layer, name)["schema"])), [], {})
+
     def state(self, layer: str, name: str) -> dict:
         """What the newest commit hands on to later writers."""
         return self._record(layer, name).get("state", {})
@@ -274,7 +278,9 @@ class TableStore:
             self._commit(layer, name, [], schema, [], {"created_empty": True})
         return self.read(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str, properties: dict | None = None) -> DataFrame:
+    def append(
+        self, df: DataFrame, layer: str, name: str, properties: dict | None = None, state: dict | None = None
+    ) -> DataFrame:
         """Add the rows of ``df`` to an existing table, matching columns by name.
 
         Existing data folders are referenced again by the new commit, never rewritten.
@@ -289,7 +295,7 @@ class TableStore:
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{self.location(layer, name)}/_data/{uuid.uuid4().hex}"
         aligned.write.mode("errorifexists").parquet(path)
-        self._commit(layer, name, rec["paths"] + [path], schema, [], {"appended": path, **(properties or {})}, state=rec.get("state"))
+        self._commit(layer, name, rec["paths"] + [path], schema, [], {"appended": path, **(properties or {})}, state={**rec.get("state", {}), **(state or {})})
         return self.read(layer, name)
 
     def mark(self, layer: str, name: str, properties: dict, state: dict | None = None) -> int:
