@@ -51,6 +51,9 @@ class TokenBytes:
         return self.content[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
 
 
+ROWS_AT_ONCE = 1_000
+
+
 class BytePairs:
     """Encoder for ranked tokens."""
 
@@ -168,9 +171,10 @@ def _with_binary(df: DataFrame, source: str, target: str, rank_file: str, conver
     kept = [f for f in df.schema.fields if f.name != target]
 
     def apply(batches):
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, len(whole), ROWS_AT_ONCE)):
             new = pa.array(convert(shared.value, batch.column(source).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), new], [*(f.name for f in kept), target])
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(apply, T.StructType([*kept, T.StructField(target, T.BinaryType())]))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Combinations sent to every task at most; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 TURNS_PER_CHECK = 4
 
 #: Words that place a text in a topic; the first topic with a word in the text counts.
@@ -89,10 +91,12 @@ def mix_sources(
     cells = rake(cells, {n: targets[c] for n, c in names.items()})
     rate = F.col("weight") / F.col("tokens")
     # The rate that all but the shortest combinations can give, by their part of the target.
-    total = cells.agg(F.sum("weight")).first()[0] or 1.0
-    part = (F.col("weight") / total * 1_000_000_000).cast("long")
+    total, count = cells.agg(F.sum("weight"), F.count("*")).first()
+    part = (F.col("weight") / F.lit(total or 1.0) * 1_000_000_000).cast("long")
     full = cells.where(part > 0).agg(F.percentile(rate, F.lit(1 - short), part)).first()[0] or 1.0
     cells = cells.select(*names, F.least(rate / F.lit(float(full)), F.lit(1.0)).alias("_mix_probability"))
+    if count <= BROADCAST_ROWS:
+        cells = F.broadcast(cells)
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     drawn = marked.join(cells, list(names)).where(draw < F.col("_mix_probability"))
     return drawn.select(*(c for c in given if c != "probability"), F.col("_mix_probability").alias("probability"))

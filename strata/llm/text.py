@@ -100,5 +100,6 @@ def with_text_columns(
                 [*(batch.column(f.name) for f in kept), *map(pa.array, new)],
                 [*(f.name for f in kept), *(f.name for f in fields)],
             )
+        pa.default_memory_pool().release_unused()  # workers wait for later tasks, without these texts
 
     return df.mapInArrow(apply, T.StructType([*kept, *fields]))
