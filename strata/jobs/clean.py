@@ -15,7 +15,7 @@ from strata.operators.joins import attach_stats, keep_referenced
 from strata.operators.projection import extend_columns as extend, project_rename as project
 from strata.operators.projection import replace_columns as replace
 from strata.operators.quality import multi_valued, repeated_keys
-from strata.plans import silver
+from strata.plans import dedupe, silver
 from strata.plans.silver import MEASURES
 from strata.plans.sqlparts import CLEAN_CTES, MEASURES as SQL_MEASURES, bigint, dec, nulled, ts
 from strata.plans.sqlparts import with_ctes
@@ -102,6 +102,13 @@ def gated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def silver_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the clean tables, then copies of them without repeated rows and keys; count what was left out."""
+    store, raw = fresh_store(spark, "deduplicate"), raw_tables(spark, source_dir)
+    silver.build_silver(store, raw)
+    return dedupe.deduplicate(store, raw["products"])
+
+
 def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plain, filtered and semi-joined row counts, as the count gates use them."""
     orders = null_tokens(source(spark, source_dir, "shop_orders"))

@@ -107,13 +107,14 @@ def clean_products(raw_products: DataFrame) -> DataFrame:
     return with_medians(typed, typed)
 
 
-def with_medians(products: DataFrame, typed: DataFrame) -> DataFrame:
-    """``products`` with gaps filled, measures by the medians of ``typed``."""
+def with_medians(products: DataFrame, typed: DataFrame, *more: str) -> DataFrame:
+    """``products`` with gaps filled, measures by the medians of ``typed``, and any ``more`` columns."""
     joined = attach_stats(products, lower_medians(typed, {f"_median_{m}": m for m in MEASURES}))
     return joined.select(
         "product_id",
         fill_constant("product_category_name", UNKNOWN_CATEGORY).alias("product_category_name"),
         *[F.coalesce(F.col(m), F.col(f"_median_{m}")).alias(m) for m in MEASURES],
+        *more,
     )
 
 
