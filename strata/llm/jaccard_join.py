@@ -9,9 +9,10 @@ them is probed by binary search in its sorted shingles, when the pair is checked
 Groups of near copies would make each short list name every pair. Two things prevent that. A list
 says at which position of a document's lists it stands. For the first list that two documents share,
 no more common shingles can follow than either has left, so most pairs are ruled out by position.
-And each list first links its members to a few leaders only, those with the fewest rarer shingles,
-which are most like the others; what that joins is one group, and the last pass over the lists pairs
-documents of different groups alone. Nothing is capped or dropped on the way.
+And each list first links its members to one leader only. Leaders follow one order of all documents,
+so near copies mostly find the same leader in all their lists. What that joins is one group, and the
+last pass over the lists pairs documents of different groups alone. There, a long list is cut into
+blocks, and each pair of blocks is a piece of work of its own. Nothing is capped or dropped on the way.
 """
 
 from __future__ import annotations
@@ -33,9 +34,11 @@ SKETCH_BITS = 256
 #: Two sets with an index of 0.8 differ in 26 bits on average; beyond 80 with a chance under 1e-18.
 SKETCH_DIFFER = 80
 MEMBER_SLOTS = 1 << 22
-PAIRS_AT_ONCE = 2_000_000
-#: Near copies of one text need not be similar enough to each other, so there are several leaders.
-LEADERS, LEADER_TURNS = 8, 2
+PAIRS_AT_ONCE = 250_000
+TEXTS_AT_ONCE = 2_000
+BLOCK = 1_024
+#: Near copies of one text need not be similar enough to each other, so leaders change by turn.
+LEADER_TURNS = 3
 
 
 def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
@@ -112,7 +115,7 @@ def _short_lists(docs: DataFrame, words: int, percent: int, frequent: np.ndarray
 
     def apply(batches):
         seen, frequent = set(), shared.value
-        for batch in batches:
+        for batch in (b.slice(first, TEXTS_AT_ONCE) for b in batches for first in range(0, len(b), TEXTS_AT_ONCE)):
             grams, owner, size = [], [], []
             for i, found in enumerate(shingle_sets(batch.column("text"), words)):
                 n = len(found)
@@ -142,12 +145,14 @@ def _short_lists(docs: DataFrame, words: int, percent: int, frequent: np.ndarray
 
 
 def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lists that name documents of several groups, with each document's group."""
+    """The lists that name documents of several groups, with each document's group and the number of
+    blocks of about ``BLOCK`` documents in the list."""
     grouped = lists.join(groups, lists.doc_id == groups.node, "left").select(
         "gram", "doc_id", "n", "pos", F.coalesce("component", "doc_id").alias("group")
     )
-    mixed = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    return grouped.join(mixed.select("gram"), "gram", "left_semi")
+    spread = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("length"))
+    mixed = spread.where("low <> high").select("gram", F.ceil(F.col("length") / BLOCK).cast("int").alias("blocks"))
+    return grouped.join(mixed, "gram")
 
 
 def _may_link(n, pos, other_n, other_pos, percent: int, least=np.minimum):
@@ -159,37 +164,37 @@ def _may_link(n, pos, other_n, other_pos, percent: int, least=np.minimum):
 
 
 def _pairs_with_leaders(lists: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each document with the leaders of its lists: the members with the fewest shingles before the
-    list's own, ties by a hash that is the same in all lists, so that near copies share their leaders."""
+    """Each document with the leaders of its lists: of the members of about its size, the first in an
+    order by hash that is the same in all lists."""
     size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    order = Window.partitionBy("gram", size_class).orderBy("pos", F.xxhash64("doc_id", F.lit(turn)), "doc_id")
-    order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    member = F.struct("doc_id", "group", "n", "pos")
-    leaders = F.array(*(F.nth_value(member, k + 1).over(order) for k in range(LEADERS)))
-    fits = lambda x: (x.group != F.col("group")) & _may_link(F.col("n"), F.col("pos"), x.n, x.pos, percent, F.least)
-    led = lists.withColumn("leaders", leaders).select("doc_id", F.transform(F.filter("leaders", fits), lambda x: x.doc_id).alias("leaders"))
-    pairs = led.where(F.size("leaders") > 0).distinct().select("doc_id", F.explode("leaders").alias("leader"))
-    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    member = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "group", "n", "pos")
+    led = lists.withColumn("leader", F.min(member).over(Window.partitionBy("gram", size_class)))
+    fits = _may_link(F.col("n"), F.col("pos"), F.col("leader.n"), F.col("leader.pos"), percent, F.least)
+    pairs = led.where((F.col("group") != F.col("leader.group")) & fits)
+    return pairs.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
 
 
 def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of documents of different groups that share a list, sizes and positions permitting."""
+    """Distinct pairs of documents of different groups that share a list, sizes and positions permitting.
+
+    Each document of a long list goes to every pair of blocks that its own block is in.
+    """
 
     def apply(batches):
-        def pairs(gram, doc, n, pos, group):
-            last = np.searchsorted(gram, gram, "right")  # rows are sorted by list and group
-            border = np.flatnonzero(np.append((gram[1:] != gram[:-1]) | (group[1:] != group[:-1]), True)) + 1
-            other = border[np.searchsorted(border, np.arange(len(gram)), "right")]
+        def pairs(work, doc, n, pos, group, block, alone):
+            last = np.searchsorted(work, work, "right")  # rows are sorted by piece of work and group
+            border = np.flatnonzero(np.append((work[1:] != work[:-1]) | (group[1:] != group[:-1]), True)) + 1
+            other = border[np.searchsorted(border, np.arange(len(work)), "right")]
             count = last - other
             so_far, first = np.cumsum(count), 0
-            while first < len(gram):  # at most PAIRS_AT_ONCE pairs, or those of one document
+            while first < len(work):  # at most PAIRS_AT_ONCE pairs, or those of one document
                 done = so_far[first - 1] if first else 0
                 part = slice(first, max(first + 1, int(np.searchsorted(so_far, done + PAIRS_AT_ONCE, "right"))))
                 first = part.stop
-                left = np.repeat(np.arange(len(gram))[part], count[part])
+                left = np.repeat(np.arange(len(work))[part], count[part])
                 step = np.arange(len(left)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
                 right = other[left] + step
-                fit = _may_link(n[left], pos[left], n[right], pos[right], percent)
+                fit = _may_link(n[left], pos[left], n[right], pos[right], percent) & (alone[left] | (block[left] != block[right]))
                 a, b = doc[left[fit]], doc[right[fit]]
                 found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
                 if len(found):
@@ -197,7 +202,7 @@ def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
 
         held = None
         for batch in batches:
-            rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("gram", "doc_id", "n", "pos", "group")]
+            rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in columns]
             if held is not None:
                 rows = [np.concatenate(x) for x in zip(held, rows)]
             cut = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0  # the last list may go on
@@ -206,8 +211,12 @@ def _pairs_across_groups(lists: DataFrame, percent: int) -> DataFrame:
         if held is not None:
             yield from pairs(*held)
 
-    lists = lists.repartition("gram").sortWithinPartitions("gram", "group")
-    return lists.select("gram", "doc_id", "n", "pos", "group").mapInArrow(apply, "a long, b long").distinct()
+    columns = ["work", "doc_id", "n", "pos", "group", "block", "alone"]
+    lists = lists.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    lists = lists.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    work = F.when(F.col("blocks") == 1, F.col("gram")).otherwise(F.xxhash64("gram", F.least("block", "with"), F.greatest("block", "with")))
+    lists = lists.withColumn("work", work).withColumn("alone", F.col("block") == F.col("with"))
+    return lists.select(columns).repartition("work").sortWithinPartitions("work", "group").mapInArrow(apply, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
