@@ -38,7 +38,7 @@ PAIRS_AT_ONCE = 250_000
 TEXTS_AT_ONCE = 2_000
 BLOCK = 1_024
 #: Near copies of one text need not be similar enough to each other, so leaders change by turn.
-LEADER_TURNS = 3
+LEADER_TURNS = 2
 
 
 def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
@@ -150,9 +150,10 @@ def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = lists.join(groups, lists.doc_id == groups.node, "left").select(
         "gram", "doc_id", "n", "pos", F.coalesce("component", "doc_id").alias("group")
     )
-    spread = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("length"))
-    mixed = spread.where("low <> high").select("gram", F.ceil(F.col("length") / BLOCK).cast("int").alias("blocks"))
-    return grouped.join(mixed, "gram")
+    whole = Window.partitionBy("gram")
+    spread = grouped.withColumn("low", F.min("group").over(whole)).withColumn("high", F.max("group").over(whole))
+    spread = spread.withColumn("blocks", F.ceil(F.count("*").over(whole) / BLOCK).cast("int"))
+    return spread.where("low <> high").drop("low", "high")
 
 
 def _may_link(n, pos, other_n, other_pos, percent: int, least=np.minimum):
@@ -296,13 +297,16 @@ def link_similar(
         .withColumn("after", F.lead("doc_id").over(in_list))
         .where("before is not null or after is not null")
         .select("gram", "doc_id", "n", "pos")
-        .write.parquet(folder)
+        .write.parquet(f"{folder}/all")
     )
-    lists = docs.sparkSession.read.parquet(folder)
+    lists = docs.sparkSession.read.parquet(f"{folder}/all")
     groups = connected_components(copies)
     stars = lambda: groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     for turn in range(LEADER_TURNS):
-        pairs = _pairs_with_leaders(_mixed_lists(lists, groups), percent, turn)
+        # Groups only grow, so a list within one group is done with.
+        _mixed_lists(lists, groups).write.parquet(f"{folder}/{turn}")
+        lists = docs.sparkSession.read.parquet(f"{folder}/{turn}")
+        pairs = _pairs_with_leaders(lists, percent, turn)
         groups = connected_components(stars().unionByName(_verified(pairs, docs, profiles, words, percent)))
     across = _pairs_across_groups(_mixed_lists(lists, groups), percent)
     more = _verified(across, docs, profiles, words, percent)
