@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from strata.llm import (
     toxicity,
 )
 from strata.llm.graph import connected_components
+from strata.llm.vectors import BLOCKS, block_size, search_blocks
 from strata.session import scratch_root
 
 ENGLISH = "the and of to in that with from this which there their would could people house water".split()
@@ -114,6 +116,19 @@ def test_a_large_group_of_differing_copies_matches_brute_force(spark):
     assert len(set(group)) > 10
 
 
+def test_blocks_shuffle_each_candidate_once(spark):
+    rows = lambda n: spark.range(n).select("id", F.concat(F.lit("b"), F.col("id") % 3).alias("block"))
+
+    def search(left, right):
+        return pa.table({"asked": [len(left)], "held": [len(right)], "same": [left["block"].unique() == right["block"].unique()]})
+
+    found = search_blocks(rows(9_000), rows(600), search, "asked long, held long, same boolean")
+    assert "Generate" not in found._jdf.queryExecution().toString()  # no copies of candidates for groups of queries
+    seen = found.collect()
+    assert sum(r.asked for r in seen) == 9_000 and {(r.held, r.same) for r in seen} == {(200, True)}
+    assert all(-(-n // block_size(n, 64)) <= BLOCKS for n in (10, 50_000, 4_000_000))
+
+
 def test_largest_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = np.floor(draw.normal(size=(300, 8)) * draw.choice([1, 30], (300, 1)))
