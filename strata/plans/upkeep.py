@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.ordered import dense_keys, islands, with_next
 from strata.plans import history, merge
 from strata.plans.history import ADDRESS, DIM_COLUMNS, PERSON
+from strata.session import checkpoint_dir
 from strata.sources.catalog import TableStore
 
 VERSION = [PERSON, *ADDRESS, "valid_from"]
@@ -44,7 +45,8 @@ def with_kept_keys(versions: DataFrame, known: DataFrame, highest: int) -> tuple
     """
     version = F.struct(*VERSION, "rank").alias("version")
     found = _ranked(versions, "position").withColumn("version", version)
-    found = found.join(known.select(version, "customer_key"), "version", "left").drop("version")
+    checkpoint_dir(found.sparkSession)
+    found = found.join(known.select(version, "customer_key"), "version", "left").drop("version").checkpoint()
     fresh = dense_keys(found.where("customer_key is null").drop("customer_key"), ["position"], "customer_key", offset=highest)
     return found.where("customer_key is not null"), fresh
 
@@ -58,17 +60,19 @@ def load_orders(
     version for good, even if it vanishes and returns, and are never given twice. A load that was finished
     before changes nothing; one that was stopped halfway is carried on.
     """
+    checkpoint_dir(store.spark)
     for table, schema in ((EVENTS, EVENTS_SCHEMA), (KEYS, KEYS_SCHEMA), (name, history.DIM_SCHEMA)):
         store.ensure(layer, table, schema)
     loads = store.state(layer, name).get("loads", [])
     if load in loads:
         return store.read(layer, name)
-    events = history.customer_events(clean_orders, clean_customers)
     written = lambda table: store.commit_record(layer, table)["properties"].get("load") == load
     if not written(EVENTS):
-        store.append(events, layer, EVENTS, {"load": load})
+        store.append(history.customer_events(clean_orders, clean_customers), layer, EVENTS, {"load": load})
 
-    persons = events.select(PERSON).distinct()
+    # The persons come from the events just stored, so that orders and customers are read and joined once.
+    added = store.commit_record(layer, EVENTS)["properties"]["appended"]
+    persons = store.read_folders(layer, EVENTS, [added]).select(PERSON).distinct().checkpoint()
     of_persons = lambda df: df.join(persons, PERSON, "left_semi")
     versions = history.versions_of(of_persons(store.read(layer, EVENTS)), "position")
     highest = store.state(layer, KEYS).get("highest_key", 0)

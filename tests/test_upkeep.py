@@ -8,6 +8,7 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import history, merge, upkeep
 from strata.sources.catalog import TableStore
@@ -67,6 +68,19 @@ def test_loads_equal_a_rebuild_and_keep_keys(spark, tmp_root, seed):
             assert sorted(map(tuple, dim.collect())) == sorted(want)
 
 
+def test_a_load_reads_its_orders_once(spark, tmp_root):
+    orders, people = made_up_orders(3)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(order_id):
+        read.add(1)
+        return order_id
+
+    rows = spark.createDataFrame(orders, ORDERS).withColumn("order_id", F.udf(counted, "string")("order_id"))
+    upkeep.load_orders(TableStore(spark, tmp_root), *DIM, "load", rows, spark.createDataFrame(people, CUSTOMERS))
+    assert read.value == len(orders)
+
+
 def test_rebuild_keeps_merged_changes_and_keys(spark, tmp_root):
     day = lambda d: dt.date(2023, 1, d)
     orders = [("o1", "c1", dt.datetime(2023, 1, 2)), ("o2", "c2", dt.datetime(2023, 1, 3)), ("o3", "c3", dt.datetime(2023, 1, 20))]
