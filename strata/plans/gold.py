@@ -64,9 +64,9 @@ def item_measures(rows: DataFrame, price: str = "price", freight: str = "freight
     price; order_products_total_sale and order_freight_value sum price and freight per order.
     Sums skip NULLs and are NULL when all are NULL.
 
-    Instead of windows (which hold a whole order in one task) the rows are reduced to one row
-    per (order, product) with map-side partial aggregation, the order totals are summed from
-    those, and the result is joined back to the rows once. The rows are stored before, so that the
+    Instead of windows (which hold a whole order in one task) the rows are reduced, with map-side partial
+    aggregation, to one row per (order, product) and one per order, and each of both is joined back once:
+    the first meets the rows where its aggregation left it. The rows are stored before, so that the
     joins behind them run once.
     """
     checkpoint_dir(rows.sparkSession)
@@ -74,14 +74,12 @@ def item_measures(rows: DataFrame, price: str = "price", freight: str = "freight
     per_product = rows.groupBy("order_id", "product_id").agg(
         F.count("product_id").cast("bigint").alias("order_product_qty"),
         F.sum(price).cast(DECIMAL).alias("order_product_total_sale"),
-        F.sum(freight).cast(DECIMAL).alias("_freight"),
     )
-    per_order = per_product.groupBy("order_id").agg(
-        F.sum("order_product_total_sale").cast(DECIMAL).alias("order_products_total_sale"),
-        F.sum("_freight").cast(DECIMAL).alias("order_freight_value"),
+    per_order = rows.groupBy("order_id").agg(
+        F.sum(price).cast(DECIMAL).alias("order_products_total_sale"),
+        F.sum(freight).cast(DECIMAL).alias("order_freight_value"),
     )
-    measures = per_product.drop("_freight").join(per_order, "order_id", "inner")
-    return rows.join(measures, ["order_id", "product_id"], "inner")
+    return rows.join(per_product, ["order_id", "product_id"], "inner").join(per_order, "order_id", "inner")
 
 
 def sold_items(

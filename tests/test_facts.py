@@ -8,10 +8,11 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.jobs import facts, history, merges, reports
+from strata.plans import gold, silver
 from strata.plans import history as histories
-from strata.plans import silver
 from tests.sqlcheck import bag
 
 NAMES = {"orders": "shop_orders", "customers": "shop_customers", "items": "shop_order_items", "payments": "shop_order_payments", "products": "shop_products"}
@@ -186,3 +187,17 @@ def test_staged_rows_that_make_their_batch_fail(spark, shop):
                 current[r.customer_unique_id] = tuple(r[2:5]), r.change_date
     assert want and bag(map(tuple, merges.staged_change_rejects(spark, shop["folder"]).collect())) == bag(want)
 
+
+
+def test_item_measures_need_few_shuffles(spark):
+    rows = spark.createDataFrame([("o", "p", 1, 2), ("o", "p", 3, None), ("o", "q", None, 4), ("r", "p", None, None)], "order_id string, product_id string, price int, freight_value int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        measured = gold.item_measures(rows.select("order_id", "product_id", *[F.col(c).cast("decimal(38,9)").alias(c) for c in ("price", "freight_value")]))
+        plan = measured._jdf.queryExecution().executedPlan().toString()
+        got = measured.select("order_id", "product_id", "order_product_qty", "order_product_total_sale", "order_products_total_sale", "order_freight_value").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") <= 4  # rows twice, and each of the two aggregations
+    assert bag(map(tuple, got)) == bag([("o", "p", 2, 4, 4, 6), ("o", "p", 2, 4, 4, 6), ("o", "q", 1, None, 4, 6), ("r", "p", 1, None, None, None)])
