@@ -15,7 +15,8 @@ Successors come from this batch's changed rows only, so replaying a batch change
 
 The dimension's open and closed versions are stored apart. A batch meets the open versions in one
 join, which at once writes those it leaves alone; everything after that is as large as the batch, and
-closed versions are never read or written again. The dimension's own commits remember the highest key
+closed versions are never read or written again. When several batches wait, the open versions of persons in
+none of them are parted off once, before the first. The dimension's own commits remember the highest key
 and which batches were handled, so each takes effect once however often a run stops and restarts.
 Rows that make a batch fail go to a quarantine table, with their reason.
 """
@@ -178,18 +179,14 @@ def insert_successors(classified: DataFrame, offset: int) -> DataFrame:
     return _open_versions(classified.filter(F.col("action") == "changed"), offset)
 
 
-def _meet_open_versions(store: TableStore, layer: str, name: str, batch: DataFrame) -> tuple[list[str], DataFrame]:
-    """Part the open versions, in one join, into those of the batch's persons and all others.
-
-    Returns the folders of the others, and the batch's classified rows.
-    """
-    checkpoint_dir(batch.sparkSession)
-    opened, persons = store.read(layer, name, OPEN), batch.select(F.col(PERSON).alias("_person")).distinct()
+def _part_open_versions(store: TableStore, layer: str, name: str, folders: list[str], batch: DataFrame) -> tuple[list[str], list[str]]:
+    """Write the open versions in ``folders`` again, parted in one join: the folders of those of the batch's
+    persons, and of all others."""
+    opened, persons = store.read_folders(layer, name, folders), batch.select(F.col(PERSON).alias("_person")).distinct()
     marked = opened.join(persons, opened[PERSON] == F.col("_person"), "left")
     part = F.when(F.col("_person").isNull(), "alone").otherwise("met")
     written = store.stage_split(marked.withColumn("part", part).drop("_person"), layer, name, "part")
-    met = written["met"].read() if "met" in written else opened.limit(0)
-    return written["alone"].paths if "alone" in written else [], classify_changes(met, batch).checkpoint()
+    return tuple(written[p].paths if p in written else [] for p in ("met", "alone"))
 
 
 def publish_versions(store: TableStore, layer: str, name: str, dim: DataFrame, properties: dict | None = None, state: dict | None = None) -> DataFrame:
@@ -209,16 +206,33 @@ def _split_versions(store: TableStore, layer: str, name: str) -> dict:
     return store.commit_record(layer, name)["groups"]
 
 
+def _near_and_aside(opened: list[str], parted: tuple[list[str], list[str]] | None) -> tuple[list[str], list[str]]:
+    """The folders of the open versions that a batch may meet, and of those that it can't.
+
+    ``parted`` holds both as they were written before the first of several batches. They stand for the published
+    folders until a commit takes them over; later commits replace only what a batch may meet.
+    """
+    near, aside = parted or ([], [])
+    if not aside:
+        return opened, []
+    return [p for p in opened if p not in aside] if set(aside) <= set(opened) else near, aside
+
+
 def apply_batch(
-    store: TableStore, layer: str, name: str, batch: DataFrame, properties: dict | None = None, state: dict | None = None
+    store: TableStore, layer: str, name: str, batch: DataFrame, properties: dict | None = None, state: dict | None = None,
+    parted: tuple[list[str], list[str]] | None = None,
 ) -> dict:
     """Apply one batch to ``layer.name`` all or nothing.
 
     All rows are written unpublished and become visible by one commit; if validation or any step fails, the
-    cause is re-raised and readers keep the old dimension. ``state`` is kept with the dimension.
+    cause is re-raised and readers keep the old dimension. ``state`` is kept with the dimension. ``parted`` are
+    the open versions as parted once for several batches (see ``apply_batches``).
     """
     groups = _split_versions(store, layer, name)
-    alone, classified = _meet_open_versions(store, layer, name, batch)
+    near, aside = _near_and_aside(groups[OPEN], parted)
+    met, alone = _part_open_versions(store, layer, name, near, batch)
+    checkpoint_dir(store.spark)
+    classified = classify_changes(store.read_folders(layer, name, met), batch).checkpoint()
     stats = validate(classified)
     counts = {k: stats[k] for k in ("new", "changed", "unchanged")}
     done = {"status": "applied", "counts": counts, **(properties or {})}
@@ -243,7 +257,7 @@ def apply_batch(
         layer, name, "part",
     )
     closed = written[CLOSED].paths if CLOSED in written else []
-    groups = {OPEN: alone + written[OPEN].paths, CLOSED: groups[CLOSED] + closed}
+    groups = {OPEN: aside + alone + written[OPEN].paths, CLOSED: groups[CLOSED] + closed}
     applied = before.get(APPLIED, []) + written[APPLIED].paths
     state = {**before, **(state or {}), "highest_key": before["highest_key"] + added, APPLIED: applied}
     store.publish_groups(layer, name, groups, written[OPEN].schema, done, state)
@@ -284,7 +298,9 @@ def waiting_batches(store: TableStore, layer: str, name: str, changes: DataFrame
     return [int(r[0]) for r in rows.distinct().orderBy(batch).collect()]
 
 
-def handle_batch(store: TableStore, layer: str, name: str, changes: DataFrame, batch_id: int) -> dict:
+def handle_batch(
+    store: TableStore, layer: str, name: str, changes: DataFrame, batch_id: int, parted: tuple[list[str], list[str]] | None = None
+) -> dict:
     """Apply batch ``batch_id`` of ``changes`` and record it as handled.
 
     If it is rejected, its offending rows are added to the quarantine table ``rejected_changes``, the
@@ -292,7 +308,7 @@ def handle_batch(store: TableStore, layer: str, name: str, changes: DataFrame, b
     """
     state = _and_handled(_handled(store, layer, name), batch_id)
     try:
-        return apply_batch(store, layer, name, batch_rows(changes, batch_id), {"batch_id": batch_id}, state)
+        return apply_batch(store, layer, name, batch_rows(changes, batch_id), {"batch_id": batch_id}, state, parted)
     except BatchRejected as cause:
         store.ensure(layer, REJECTS, BATCH_SCHEMA + ", reject_reason string")
         # After a stop between the two commits, the rows are there already.
@@ -306,11 +322,16 @@ def apply_batches(store: TableStore, layer: str, name: str, changes: DataFrame)
     """Apply every batch not handled yet in ascending ``batch_id`` order, going on after rejected ones.
 
     A run stopped after any batch resumes with the next one: no batch is applied twice and none is
-    skipped. Rows with a NULL batch id are ignored.
+    skipped. Rows with a NULL batch id are ignored. The open versions of persons in none of several batches are
+    set aside once, so that each batch reads and writes only those of persons in some batch.
     """
-    for batch_id in waiting_batches(store, layer, name, changes):
+    waiting, parted = waiting_batches(store, layer, name, changes), None
+    if len(waiting) > 1:
+        opened = _split_versions(store, layer, name)[OPEN]
+        parted = _part_open_versions(store, layer, name, opened, changes.where(F.col("batch_id").isin(waiting)))
+    for batch_id in waiting:
         try:
-            handle_batch(store, layer, name, changes, batch_id)
+            handle_batch(store, layer, name, changes, batch_id, parted)
         except BatchRejected:
             pass
     return store.read(layer, name)

@@ -82,3 +82,18 @@ def test_batch_that_arrives_in_parts_is_applied_whole(spark, tmp_path):
     assert run(True) == {("p", "newer"), ("q", "other")}
     log = [(r.batch_id, r.status) for r in merge.batch_log(store, "gold", "dim_customers").orderBy("version").collect()]
     assert log == [(1, "applied"), (2, "applied"), (1, "late")]
+
+
+def test_several_batches_leave_versions_of_other_persons_where_they_are(spark, tmp_path):
+    store, table, day = TableStore(spark, str(tmp_path / "w")), ("gold", "dim_customers"), dt.date(2024, 1, 1)
+    persons = [(i, p, "1", "old", "SP", day, None, True) for i, p in enumerate("abcdef", 1)]
+    merge.publish_versions(store, *table, spark.createDataFrame(persons, history.DIM_SCHEMA))
+    moves = [(1, "a", 1), (2, "a", 2), (2, "a", 3), (3, "b", 3), (4, "a", 4), (4, "g", 4)]  # batch 2 is rejected
+    changes = spark.createDataFrame([(b, p, "2", f"city{n}", "SP", dt.date(2024, 2, n)) for b, p, n in moves], merge.BATCH_SCHEMA)
+    got = merge.apply_batches(store, *table, changes).collect()
+    assert sorted((r.customer_key, r.customer_unique_id, r.customer_city) for r in got if r.is_current) == [
+        (3, "c", "old"), (4, "d", "old"), (5, "e", "old"), (6, "f", "old"), (8, "b", "city3"), (9, "g", "city4"), (10, "a", "city4"),
+    ]
+    applied = [set(r["groups"][merge.OPEN]) for r in store.history(*table) if r["properties"].get("status") == "applied"]
+    kept = set.intersection(*applied)
+    assert len(applied) == 3 and {r.customer_unique_id for r in store.read_folders(*table, sorted(kept)).collect()} == set("cdef")

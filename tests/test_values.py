@@ -37,3 +37,11 @@ def test_medians_tell_long_decimals_apart(spark):
     assert tuple(halves(table, "w").first()) == (None, None)
     many = spark.range(1, 101).select(F.col("id").cast("decimal(38,9)").alias("v"))
     assert tuple(halves(many, "v").first()) == ([1, 50, 100], 50)
+
+
+def test_times_are_matched_once_and_of_any_valid_year(spark):
+    rows = [("0004-2-29 1:2:3",), ("9999-12-31 23:59:59",), ("2022-01-01T00:00:00",), ("2022-01-01 24:00:00",), ("now",), ("",), (None,)]
+    parsed = spark.createDataFrame(rows, "t string").select(parse_timestamp("t").cast("string").alias("t"))
+    assert [r.t for r in parsed.collect()] == ["0004-02-29 01:02:03", "9999-12-31 23:59:59", None, None, None, None, None]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp_extract") + plan.count("rlike") == 1
