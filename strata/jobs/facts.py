@@ -14,16 +14,11 @@ from strata.operators.quality import count_diff
 from strata.plans import gold, history, merge, silver
 from strata.plans.sqlparts import CLEAN_CTES, with_ctes
 from strata.plans.warehouse import refresh_fact, write_fact
-from strata.session import checkpoint_dir
 
 
-def _clean(spark, source_dir, keep_orders=False):
-    """The clean tables; with ``keep_orders`` the orders are stored, so that their times are parsed once."""
+def _clean(spark, source_dir):
     raw = raw_tables(spark, source_dir)
     orders = silver.clean_orders(raw["orders"])
-    if keep_orders:
-        checkpoint_dir(spark)
-        orders = orders.checkpoint()
     return {
         "orders": orders,
         "customers": silver.clean_customers(raw["customers"]),
@@ -45,9 +40,10 @@ def _published_fact(spark, source_dir, label):
     """The dimension and the fact computed from the source tables and written to a fresh warehouse, the fact
     partitioned by purchase date and clustered by customer key and product; returns the store."""
     store = fresh_store(spark, label)
-    c = _clean(spark, source_dir, keep_orders=True)
-    dim = merge.publish_versions(store, "gold", "dim_customers", history.rebuild_dim_customers(c["orders"], c["customers"]))
-    fact = gold.fact_sales(c["orders"], c["customers"], dim, c["items"], c["products"], c["payments"])
+    c = _clean(spark, source_dir)
+    joined = history.order_customers(c["orders"], c["customers"], *gold.ORDER_FACTS).checkpoint()
+    dim = merge.publish_versions(store, "gold", "dim_customers", history.versions_of(history.dated_events(joined)))
+    fact = gold.fact_sales(joined, None, dim, c["items"], c["products"], c["payments"])
     write_fact(store, fact, dim_version=store.commit_record("gold", "dim_customers")["version"])
     return store
 

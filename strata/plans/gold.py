@@ -7,7 +7,7 @@ order-level and product-level measures on each item row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import add_exact, composite_key, utc_date
@@ -17,7 +17,6 @@ from strata.operators.joins import keep_referenced
 from strata.operators.projection import project_rename
 from strata.plans.history import resolve_versions
 from strata.plans.silver import PRODUCT_COLUMNS
-from strata.session import checkpoint_dir
 
 FACT_COLUMNS = [
     "fact_id", "order_id", "order_item_id", "customer_key", "product_id", "order_status",
@@ -25,6 +24,7 @@ FACT_COLUMNS = [
     "product_unit_price", "order_product_qty", "order_product_total_sale", "order_products_total_sale",
     "order_freight_value", "order_total_sale",
 ]
+ORDER_FACTS = ["order_status", "order_delivered_customer_date"]
 FACT_PARTITION = "order_purchase_date"
 FACT_CLUSTER = ["customer_key", "product_id"]
 
@@ -64,27 +64,22 @@ def item_measures(rows: DataFrame, price: str = "price", freight: str = "freight
     price; order_products_total_sale and order_freight_value sum price and freight per order.
     Sums skip NULLs and are NULL when all are NULL.
 
-    Instead of windows (which hold a whole order in one task) the rows are reduced, with map-side partial
-    aggregation, to one row per (order, product) and one per order, and each of both is joined back once:
-    the first meets the rows where its aggregation left it. The rows are stored before, so that the
-    joins behind them run once.
+    Rows that come from a join on ``order_id`` lie together by order already, so the windows move none of them.
+    An order with very many rows is summed in one task, which keeps what doesn't fit its memory on disk.
     """
-    checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    per_product = rows.groupBy("order_id", "product_id").agg(
-        F.count("product_id").cast("bigint").alias("order_product_qty"),
-        F.sum(price).cast(DECIMAL).alias("order_product_total_sale"),
-    )
-    per_order = rows.groupBy("order_id").agg(
-        F.sum(price).cast(DECIMAL).alias("order_products_total_sale"),
-        F.sum(freight).cast(DECIMAL).alias("order_freight_value"),
-    )
-    return rows.join(per_product, ["order_id", "product_id"], "inner").join(per_order, "order_id", "inner")
+    of_product, of_order = Window.partitionBy("order_id", "product_id"), Window.partitionBy("order_id")
+    return rows.withColumns({
+        "order_product_qty": F.count("product_id").over(of_product).cast("bigint"),
+        "order_product_total_sale": F.sum(price).over(of_product).cast(DECIMAL),
+    }).withColumns({
+        "order_products_total_sale": F.sum(price).over(of_order).cast(DECIMAL),
+        "order_freight_value": F.sum(freight).over(of_order).cast(DECIMAL),
+    })
 
 
 def sold_items(
     clean_orders: DataFrame,
-    clean_customers: DataFrame,
+    clean_customers: DataFrame | None,
     dim_customers: DataFrame,
     clean_items: DataFrame,
     products: DataFrame,
@@ -92,10 +87,11 @@ def sold_items(
     partitions: int | None = None,
 ) -> DataFrame:
     """Items of known products in paid, delivered orders, each with its order's dates, its summed
-    installments and the customer version valid on the purchase date."""
+    installments and the customer version valid on the purchase date. ``clean_customers`` is None if the orders
+    are joined to their customer records already."""
     resolved = resolve_versions(
         clean_orders, clean_customers, dim_customers,
-        order_columns=["order_status", "order_delivered_customer_date"], partitions=partitions,
+        order_columns=ORDER_FACTS, partitions=partitions,
     ).select(
         "order_id", "customer_key", "order_status", "order_purchase_date",
         utc_date("order_delivered_customer_date").alias("order_delivered_date"),
@@ -107,7 +103,7 @@ def sold_items(
 
 def fact_sales(
     clean_orders: DataFrame,
-    clean_customers: DataFrame,
+    clean_customers: DataFrame | None,
     dim_customers: DataFrame,
     clean_items: DataFrame,
     products: DataFrame,

@@ -33,20 +33,23 @@ DIM_SCHEMA = (
 )
 
 
-def order_customers(clean_orders: DataFrame, clean_customers: DataFrame) -> DataFrame:
-    """Clean orders joined to their customer records on customer_id (repeats multiply)."""
-    return clean_orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
+def order_customers(clean_orders: DataFrame, clean_customers: DataFrame, *more: str) -> DataFrame:
+    """Clean orders, with any ``more`` of their columns, joined to their customer records on customer_id
+    (repeats multiply)."""
+    return clean_orders.select("order_id", "customer_id", "order_purchase_timestamp", *more).join(
         clean_customers.select("customer_id", PERSON, *ADDRESS), "customer_id", "inner"
     )
 
 
 def customer_events(clean_orders: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """Dated customer events: orders with a purchase time, of records naming a person."""
-    return (
-        order_customers(clean_orders, clean_customers)
-        .filter(F.col("order_purchase_timestamp").isNotNull() & F.col(PERSON).isNotNull())
-        .select(PERSON, "order_id", "order_purchase_timestamp", *ADDRESS)
-    )
+    return dated_events(order_customers(clean_orders, clean_customers))
+
+
+def dated_events(joined: DataFrame) -> DataFrame:
+    """The dated customer events among orders joined to their customer records."""
+    dated = joined.filter(F.col("order_purchase_timestamp").isNotNull() & F.col(PERSON).isNotNull())
+    return dated.select(PERSON, "order_id", "order_purchase_timestamp", *ADDRESS)
 
 
 def flag_islands(events: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -143,7 +146,7 @@ def versions_valid_on(dim: DataFrame, day) -> DataFrame:
 
 def resolve_versions(
     clean_orders: DataFrame,
-    clean_customers: DataFrame,
+    clean_customers: DataFrame | None,
     dim: DataFrame,
     order_columns: list[str] | None = None,
     partitions: int | None = None,
@@ -155,12 +158,14 @@ def resolve_versions(
 
     Orders without a customer record, purchase time or valid version drop; with ``keep_unmatched`` they
     stay, with NULL version columns. Returns ``order_id``, ``customer_unique_id``, ``order_purchase_date``,
-    and the named columns of the version and the order.
+    and the named columns of the version and the order. Without ``clean_customers``, the orders are joined to
+    their customer records already (see ``order_customers``).
     """
     extra = [c for c in (order_columns or []) if c not in ("order_id", "customer_id", "order_purchase_timestamp")]
-    orders = clean_orders.select("order_id", "customer_id", "order_purchase_timestamp", *extra)
-    customers = clean_customers.select("customer_id", PERSON)
-    events = orders.join(customers, "customer_id", "left" if keep_unmatched else "inner")
+    events = clean_orders
+    if clean_customers is not None:
+        orders = clean_orders.select("order_id", "customer_id", "order_purchase_timestamp", *extra)
+        events = orders.join(clean_customers.select("customer_id", PERSON), "customer_id", "left" if keep_unmatched else "inner")
     if not keep_unmatched:
         events = events.filter(F.col("order_purchase_timestamp").isNotNull() & F.col(PERSON).isNotNull())
     events = events.select("order_id", PERSON, utc_date("order_purchase_timestamp").alias("order_purchase_date"), *extra)

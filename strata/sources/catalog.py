@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Ids of random hex digits fill most of the tables; of the usual codecs, only this one packs them well.
+COMPRESSION = "zstd"
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed the same table version first."""
 
@@ -203,7 +207,7 @@ class TableStore:
             writer_df = writer_df.sortWithinPartitions(*keys)
         elif sort_within:
             writer_df = writer_df.sortWithinPartitions(*sort_within)
-        writer = writer_df.write.mode("errorifexists")
+        writer = writer_df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -213,7 +217,7 @@ class TableStore:
         """Write ``df`` once, unpublished, and return the rows of each value of the text column ``by`` as a
         snapshot of their own, without that column. Values that don't occur are missing."""
         path = f"{self.location(layer, name)}/_data/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(by).parquet(path)
+        df.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(by).parquet(path)
         schema = df.drop(by).schema
         found = [n for n in self._files.list_names(path) if n.startswith(f"{by}=")]
         return {n[len(by) + 1 :]: Snapshot(self, layer, name, [f"{path}/{n}"], schema) for n in found}
@@ -294,7 +298,7 @@ class TableStore:
             raise ValueError(f"rows to append lack columns {sorted(missing)}")
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{self.location(layer, name)}/_data/{uuid.uuid4().hex}"
-        aligned.write.mode("errorifexists").parquet(path)
+        aligned.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
         self._commit(layer, name, rec["paths"] + [path], schema, [], {"appended": path, **(properties or {})}, state={**rec.get("state", {}), **(state or {})})
         return self.read(layer, name)
 

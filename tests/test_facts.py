@@ -201,3 +201,22 @@ def test_item_measures_need_few_shuffles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") <= 4  # rows twice, and each of the two aggregations
     assert bag(map(tuple, got)) == bag([("o", "p", 2, 4, 4, 6), ("o", "p", 2, 4, 4, 6), ("o", "q", 1, None, 4, 6), ("r", "p", 1, None, None, None)])
+
+
+def test_measures_leave_rows_joined_by_order_where_they_are(spark):
+    items = spark.range(50).selectExpr("cast(id % 7 as string) order_id", "cast(id % 3 as string) product_id", "cast(id as decimal(38,9)) price", "cast(1 as decimal(38,9)) freight_value")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = gold.item_measures(items.join(items.select("order_id").distinct(), "order_id"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange") == 2  # both sides of the join
+
+
+def test_orders_joined_to_customers_once_find_the_same_versions(spark):
+    orders = spark.range(6).selectExpr("cast(id as string) order_id", "cast(id % 3 as string) customer_id", "timestamp'2024-01-05 00:00:00' order_purchase_timestamp")
+    customers = spark.createDataFrame([("0", "p", "1", "x", "SP"), ("1", "q", "1", "x", "SP"), ("1", "p", "1", "x", "SP")], "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string")
+    dim = histories.rebuild_dim_customers(orders, customers)
+    found = histories.resolve_versions(histories.order_customers(orders, customers), None, dim).collect()
+    assert len(found) == 6 and bag(map(tuple, found)) == bag(map(tuple, histories.resolve_versions(orders, customers, dim).collect()))

@@ -1,6 +1,7 @@
 """CSV ingest, lineage, count gates and the snapshot table store."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,11 @@ def test_partitioned_write_keeps_column_order_and_prunes(spark, tmp_root):
     store.publish(empty)
     assert store.read("gold", "e").columns == ["id", "day", "k"]
     assert store.read("gold", "e").count() == 0
+
+
+def test_tables_of_random_ids_are_packed(spark, tmp_root):
+    store = TableStore(spark, tmp_root)
+    ids = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    paths = store.stage(ids, "raw", "ids").paths
+    size = sum(f.stat().st_size for p in paths for f in Path(p).glob("*.parquet"))
+    assert size < 20000 * 24  # 32 hex digits hold 16 bytes
