@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold, history, merge, silver
+from strata.session import checkpoint_dir
 from strata.sources.catalog import TableStore
 from strata.sources.csv import ingest
 
@@ -77,12 +78,13 @@ def refresh_fact(store: TableStore, layer: str = GOLD, name: str = "fact_sales",
 def build_gold(store: TableStore, clean_layer: str = CLEAN, gold_layer: str = GOLD) -> DataFrame:
     """Dimensions and fact from the published clean tables; returns the published fact."""
     read = lambda n: store.read(clean_layer, n)
-    dim_c = history.rebuild_dim_customers(read("clean_orders"), read("clean_customers"))
-    dim_c = merge.publish_versions(store, gold_layer, "dim_customers", dim_c)
+    # The history and the fact both need the orders with their customer records: joined and stored once.
+    checkpoint_dir(store.spark)
+    joined = history.order_customers(read("clean_orders"), read("clean_customers"), *gold.ORDER_FACTS).checkpoint()
+    dim_c = merge.publish_versions(store, gold_layer, "dim_customers", history.versions_of(history.dated_events(joined)))
     store.publish(store.stage(gold.dim_products(read("clean_products")), gold_layer, "dim_products"))
     fact = gold.fact_sales(
-        read("clean_orders"), read("clean_customers"), dim_c,
-        read("clean_order_items"), store.read(gold_layer, "dim_products"), read("clean_order_payments"),
+        joined, None, dim_c, read("clean_order_items"), store.read(gold_layer, "dim_products"), read("clean_order_payments"),
     )
     return write_fact(store, fact, gold_layer, dim_version=store.commit_record(gold_layer, "dim_customers")["version"])
 
