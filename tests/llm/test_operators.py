@@ -116,6 +116,28 @@ def test_a_large_group_of_differing_copies_matches_brute_force(spark):
     assert len(set(group)) > 10
 
 
+def test_near_copies_are_compared_with_few_others(spark, monkeypatch):
+    """In a group of copies that each differ from one text, far fewer pairs are checked than there are."""
+    rng, compared, verify = np.random.default_rng(5), [], jaccard_join._verified
+    base = [f"w{i}" for i in range(300)]  # made-up words
+    texts = []
+    for _ in range(400):
+        words = list(base)
+        for at in rng.choice(300, rng.integers(1, 6), replace=False):
+            words[at] = f"x{rng.integers(1 << 40)}"
+        texts.append(" ".join(words))
+
+    def counted(pairs, *rest):
+        pairs = pairs.checkpoint()
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    found = jaccard_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def test_blocks_shuffle_each_candidate_once(spark):
     rows = lambda n: spark.range(n).select("id", F.concat(F.lit("b"), F.col("id") % 3).alias("block"))
 
