@@ -29,6 +29,7 @@ from strata.llm import (
     token_store,
     toxicity,
 )
+from strata.llm.chunks import ChunkEncoder
 from strata.llm.graph import connected_components
 from strata.llm.vectors import BLOCKS, block_size, search_blocks
 from strata.session import scratch_root
@@ -342,3 +343,31 @@ def test_shards_are_even_and_stable(spark, docs):
     assert sum(a != b for a, b in zip(before, after) if a != 9) < 0.1 * len(before)
     placed = sharding.assign_shards(docs, names).collect()
     assert len(placed) == docs.count() and len({r.shard for r in placed if r.doc_id == 0}) == 1
+
+
+def test_frequent_words_are_encoded_once_however_they_are_followed():
+    asked = []
+
+    def encode(texts):
+        asked.extend(texts)
+        return [t.encode() for t in texts]
+
+    texts = [f"start {word}{sign} {word}\t{word} end" for word in ("été", "word", "x1", "語") for sign in ["", *",.;:!?", "!!", "'s"]]
+    texts += [None, "", "two  spaces", " first", "last ", "a\n b", "one"]
+    encoder = ChunkEncoder(encode)
+    assert list(encoder(pa.array(texts))) == [(t or "").encode() for t in texts]
+    assert asked.count(" word") == asked.count(" été") == 1 and " word," not in asked
+    asked.clear()
+    assert list(encoder(pa.array(texts * 3)[5:40])) == [(t or "").encode() for t in (texts * 3)[5:40]]
+    assert not [t for t in asked if t.startswith(" ") and t != " first"]
+
+
+def test_joined_chunks_get_the_ids_of_whole_texts():
+    draw, file = random.Random(6), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    alphabets = ["abcdehinrst", "éèñüß,", "\n\t a.1", "日本語한국", "!?-_=*#'s", "<|endoftext|> "]
+    texts = [" ".join("".join(draw.choices(draw.choice(alphabets), k=draw.randrange(1, 9))) for _ in range(40)) for _ in range(500)]
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.encode_special_tokens = True
+    with open(file, encoding="utf-8") as f:
+        found = token_store._encoder(f.read())(pa.array(texts))
+    assert list(found) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
